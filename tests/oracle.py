@@ -1,0 +1,76 @@
+"""Compare a Spark result with the same result stated in SQL and run in DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["demand_hours", "feed_lines", "stations", "zones"]
+
+
+def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return v
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    rows = []
+    for rec in df.itertuples(index=False, name=None):
+        rows.append(tuple(_norm(v) for v in rec))
+    return rows
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
+
+
+def _close(a, b, tol):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
+        except (TypeError, ValueError):
+            return False
+    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
+        return str(a)[:19] == str(b)[:19]
+    return a == b
+
+
+def assert_same_rows(spark_df, sql: str, tables_dir: str, tol: float = 1e-9, ordered: bool = False):
+    got = spark_df.toPandas()
+    want = duckdb_result(sql, tables_dir)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g, w = _rows(got), _rows(want)
+    assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
+    if not ordered:
+        g, w = sorted(g, key=_key), sorted(w, key=_key)
+    for i, (a, b) in enumerate(zip(g, w)):
+        for j, (x, y) in enumerate(zip(a, b)):
+            assert _close(x, y, tol), f"row {i} column {got.columns[j]}: spark {a} vs sql {b}"
