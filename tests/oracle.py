@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["demand_hours", "feed_lines", "stations", "zones"]
@@ -23,6 +25,8 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -58,8 +62,9 @@ def _close(a, b, tol):
             return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
-        return str(a)[:19] == str(b)[:19]
+    if isinstance(a, (dt.date, dt.datetime)) and isinstance(b, (dt.date, dt.datetime)):
+        if type(a) is not type(b):
+            return str(a)[:10] == str(b)[:10] and str(a)[10:].strip(" :0") == str(b)[10:].strip(" :0")
     return a == b
 
 

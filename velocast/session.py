@@ -35,6 +35,16 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def ship_by_value(module) -> None:
+    """Pickle ``module``'s functions by value so Python workers need not import the package."""
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint directory at the shared folder if unset."""
     sc = spark.sparkContext
