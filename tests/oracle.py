@@ -27,6 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if v is pd.NaT:
+        return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
