@@ -27,7 +27,7 @@ def _norm(v):
         return None
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

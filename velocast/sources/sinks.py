@@ -91,12 +91,15 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{max(names)}"
 
 
-def read_published(spark: SparkSession, base: str) -> DataFrame:
-    """The current version of a published table."""
+def read_published(spark: SparkSession, base: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current version of a published table (``schema`` fixes partition column types)."""
     path = current_version(spark, base)
     if path is None:
         raise FileNotFoundError(f"no committed version under {base}")
-    return spark.read.option("basePath", path).parquet(path)
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
 def drop_table_columns(spark: SparkSession, base: str, cols: Sequence[str]) -> str:
