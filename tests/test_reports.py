@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from velocast.plans import reports as P
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     ("coldest_moments", P.coldest_moments, P.COLDEST_MOMENTS_SQL),

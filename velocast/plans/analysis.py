@@ -11,7 +11,7 @@ from velocast.operators import significance as S
 from velocast.operators.cleaning import clean_complete_rows, complete_records
 from velocast.operators.sampling import train_test_split
 from velocast.operators.versions import current_readings
-from velocast.plans.reference_sql import YEAR_2017, with_current
+from velocast.plans.sql_parts import YEAR_2017, with_current
 from velocast.plans.tables import _COMPLETE
 from velocast.sources.tables import RECORD_COLUMNS, demand_hours
 

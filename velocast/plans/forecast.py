@@ -9,7 +9,7 @@ from velocast.functions.calendar import filter_year
 from velocast.operators import timeseries as TS
 from velocast.operators.versions import current_readings
 from velocast.plans.analysis import cleaned
-from velocast.plans.reference_sql import WEEK_END, YEAR_2017, with_current
+from velocast.plans.sql_parts import WEEK_END, YEAR_2017, with_current
 from velocast.plans.tables import _COMPLETE
 from velocast.session import fresh_dir
 from velocast.sources.sinks import publish, read_published

@@ -25,7 +25,7 @@ from velocast.operators.normalize import KEYED_JOINED, coded_tables, join_on_key
 from velocast.operators.sampling import sampled_backups
 from velocast.operators.timeseries import chronological_split, forecast_error, resample_weekly, walk_forward_forecast
 from velocast.operators.versions import current_readings
-from velocast.plans.reference_sql import HUMIDITY_CATEGORY, MONTH_NUMBER, TEMP_CATEGORY, WEEK_NUMBER, with_current
+from velocast.plans.sql_parts import HUMIDITY_CATEGORY, MONTH_NUMBER, TEMP_CATEGORY, WEEK_NUMBER, with_current
 from velocast.session import cut_lineage, fresh_dir
 from velocast.sources.sinks import publish, read_published
 from velocast.sources.tables import HOURS_SCHEMA, demand_hours

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velocast.operators import reports as R
 from velocast.operators.normalize import coded_tables, keyed_tables
 from velocast.operators.versions import current_readings
-from velocast.plans.reference_sql import (
+from velocast.plans.sql_parts import (
     HOUR_NUMBER, HUMIDITY_CATEGORY, MONTH_NUMBER, TEMP_CATEGORY, WEATHER_LABEL, WEEK_NUMBER,
     YEAR_2017, with_current,
 )

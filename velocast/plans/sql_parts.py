@@ -1,4 +1,4 @@
-"""Shared pieces of the SQL statements that state what the reports return.
+"""Shared pieces of the SQL statements that state what the jobs return.
 
 The statements run over views named after the stored tables. They are plain
 ANSI-style SQL with window ``QUALIFY`` and are used to check the Spark jobs.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velocast.operators import cleaning as C
 from velocast.operators.sampling import half_sample
 from velocast.operators.versions import current_readings
-from velocast.plans.reference_sql import with_current
+from velocast.plans.sql_parts import with_current
 from velocast.sources.tables import HOURS_COLUMNS, RECORD_COLUMNS, demand_hours
 
 log = logging.getLogger(__name__)
