@@ -89,8 +89,14 @@ def in_year(df: DataFrame, year: int, ts: str = "ts") -> Column:
     return (F.col(ts) >= lo) & (F.col(ts) < hi)
 
 
-def filter_year(df: DataFrame, year: int, ts: str = "ts") -> DataFrame:
-    """Rows whose ``ts`` lies in ``year``; rows with null ``ts`` are dropped."""
+def filter_year(df: DataFrame, year: int, ts: str = "ts", partition: str = "year") -> DataFrame:
+    """Rows whose ``ts`` lies in ``year``; rows with null ``ts`` are dropped.
+
+    When the table carries a ``year`` partition column (stored tables written
+    partitioned by year), it is tested too, so only that year's folders are read.
+    """
+    if partition in df.columns:
+        df = df.where(F.col(partition) == year)
     return df.where(in_year(df, year, ts))
 
 

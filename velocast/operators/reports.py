@@ -30,7 +30,7 @@ def coldest_moments(t: dict[str, DataFrame]) -> DataFrame:
 
 def workingday_conditions(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
     """Mean, maximum and minimum windspeed and humidity per workingday value."""
-    time = cal.filter_year(t["time"].select("id", "ts"), year)
+    time = cal.filter_year(t["time"], year).select("id", "ts")
     joined = join_on_key([time, t["holiday"].select("id", "workingday"),
                           t["weather"].select("id", "windspeed", "humidity")])
     return joined.groupBy("workingday").agg(
@@ -45,7 +45,7 @@ def workingday_conditions(t: dict[str, DataFrame], year: int = 2017) -> DataFram
 
 def top_week_demand(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
     """The (week number, month, season) with the highest mean demand; one row."""
-    time = cal.filter_year(t["time"], year)
+    time = cal.filter_year(t["time"], year).select("id", "week_number", "month_number", "season")
     joined = join_on_key([time, t["fact"]])
     groups = joined.groupBy("week_number", "month_number", "season").agg(
         F.avg("demand").alias("avg_demand")
@@ -60,7 +60,7 @@ def top_week_demand(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
 
 def demand_by_humidity(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
     """Mean demand per humidity category with the humidity of its smallest-id row."""
-    time = cal.filter_year(t["time"].select("id", "ts"), year)
+    time = cal.filter_year(t["time"], year).select("id", "ts")
     joined = join_on_key([time, t["weather"].select("id", "humidity", "humidity_category"), t["fact"]])
     out = joined.groupBy("humidity_category").agg(
         F.avg("demand").alias("avg_demand"),

@@ -21,7 +21,7 @@ from velocast.operators.models import (
     boosted_classifier, compare_classifiers, compare_regressors, forest_classifier, forest_regressor,
     kernel_svm_classifier, kmeans_elbow,
 )
-from velocast.operators.normalize import KEYED_JOINED, coded_tables, join_on_key, keyed_tables
+from velocast.operators.normalize import CODED_FACT, KEYED_JOINED, coded_tables, join_on_key, keyed_tables
 from velocast.operators.sampling import sampled_backups
 from velocast.operators.timeseries import chronological_split, forecast_error, resample_weekly, walk_forward_forecast
 from velocast.operators.versions import current_readings
@@ -47,7 +47,10 @@ def build_keyed(current: DataFrame, out_dir: str, seed: int = 0) -> dict[str, Da
         publish(backup, f"{out_dir}/backup_{i + 1}")
     tables = keyed_tables(cur)
     for name, df in tables.items():
-        publish(df, f"{out_dir}/{name}")
+        if name == "time":
+            publish(df.withColumn("year", F.year("ts")), f"{out_dir}/{name}", partition_by=["year"])
+        else:
+            publish(df, f"{out_dir}/{name}")
     return {name: read_published(spark, f"{out_dir}/{name}") for name in tables}
 
 
@@ -55,7 +58,7 @@ def keyed_tables_build(spark, tables_dir, out_dir=None):
     """Keyed fact, weather, holiday and time tables of the current readings, rejoined on id."""
     out = out_dir or fresh_dir(spark, "keyed_tables")
     t = build_keyed(current_readings(demand_hours(spark, tables_dir)), out)
-    return join_on_key([t["time"], t["weather"], t["holiday"], t["fact"]]).select(*KEYED_JOINED)
+    return join_on_key([t["time"].drop("year"), t["weather"], t["holiday"], t["fact"]]).select(*KEYED_JOINED)
 
 
 def build_coded(hours: DataFrame, out_dir: str) -> dict[str, DataFrame]:
@@ -64,15 +67,17 @@ def build_coded(hours: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     publish(hours, f"{out_dir}/backup")
     cur = cut_lineage(current_readings(read_published(spark, f"{out_dir}/backup")))
     tables = coded_tables(cur)
-    for name in ["temperature", "weather", "time", "lookup", "fact"]:
+    for name in ["temperature", "weather", "time", "lookup"]:
         publish(tables[name], f"{out_dir}/{name}")
+    # The fact table is stored by year, so year reports read one year's folders.
+    publish(tables["fact"].withColumn("year", F.year("ts")), f"{out_dir}/fact", partition_by=["year"])
     return {name: read_published(spark, f"{out_dir}/{name}") for name in tables}
 
 
 def coded_tables_build(spark, tables_dir, out_dir=None):
     """The coded fact table (temperature category and weather code) after writing all coded tables."""
     out = out_dir or fresh_dir(spark, "coded_tables")
-    return build_coded(demand_hours(spark, tables_dir), out)["fact"]
+    return build_coded(demand_hours(spark, tables_dir), out)["fact"].select(*CODED_FACT)
 
 
 def _store_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
