@@ -83,17 +83,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
 def least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Smallest id that each row reaches through a symmetric matrix of links, itself included."""
-    order = np.argsort(ids, kind="stable")
-    linked = linked[np.ix_(order, order)] | np.eye(len(ids), dtype=bool)
-    label = np.argmax(linked, axis=1)
-    one, other = np.nonzero(linked)
+    label = ids.copy()
+    highest = np.iinfo(ids.dtype).max
     while True:
-        least = label.copy()
-        np.minimum.at(least, one, label[other])
-        least = least[least]
+        least = np.minimum(label, np.where(linked, label, highest).min(axis=1))
         if (least == label).all():
-            break
+            return label
         label = least
-    found = np.empty_like(ids)
-    found[order] = ids[order][label]
-    return found

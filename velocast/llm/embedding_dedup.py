@@ -80,6 +80,25 @@ def usable(vector: str) -> F.Column:
     return F.coalesce(sound & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def posted(classes: DataFrame) -> DataFrame:
+    """Add ``buckets`` to distinct vectors ``label, embedding, node, copies, size``."""
+    names = ["label", "embedding", "node", "copies", "size"]
+
+    def post(batches):
+        for batch in batches:
+            size = batch.column("size").to_numpy()
+            for width in np.unique(size):
+                own = batch.take(pa.array(np.flatnonzero(size == width)))
+                found = buckets(unit_vectors(own.column("embedding")))
+                ends = pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1])
+                yield pa.RecordBatch.from_arrays(
+                    [*(own.column(n) for n in names), pa.ListArray.from_arrays(ends, pa.array(found.ravel()))],
+                    [*names, "buckets"])
+
+    return map_batches(classes.select(*names), post,
+                       "label int, embedding array<double>, node long, copies long, size int, buckets array<long>")
+
+
 def link(classes: DataFrame) -> DataFrame:
     """Links between distinct vectors of equal label: ``node, n_links, least``, several rows for a node.
 
@@ -88,30 +107,18 @@ def link(classes: DataFrame) -> DataFrame:
     that the links of one group of rows lead to.
     """
 
-    def post(batches):
-        for batch in batches:
-            size = batch.column("size").to_numpy()
-            for width in np.unique(size):
-                rows = pa.array(np.flatnonzero(size == width))
-                own = batch.take(rows)
-                found = np.sort(buckets(unit_vectors(own.column("embedding"))), axis=1)
-                row, column = np.nonzero(np.diff(found, axis=1, prepend=-1))
-                at = pa.array(row)
-                yield pa.RecordBatch.from_arrays(
-                    [own.column("label").take(at), own.column("size").take(at), pa.array(found[row, column]),
-                     own.column("node").take(at)], ["label", "size", "bucket", "node"])
-
-    def first_shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        least = np.full(len(one), np.iinfo(np.int64).max)
-        for i in range(one.shape[1]):
-            for j in range(i // PROBES * PROBES, i // PROBES * PROBES + PROBES):
-                same = one[:, i] == other[:, j]
-                least[same] = np.minimum(least[same], one[same, i])
-        return least
+    def share_earlier(codes: np.ndarray, bucket: int) -> np.ndarray:
+        """Which rows have a bucket in common that comes before ``bucket``."""
+        values, place = np.unique(np.where(codes < bucket, codes, -1), return_inverse=True)
+        held = np.zeros((len(codes), len(values)), dtype=np.float32)
+        np.put_along_axis(held, place.reshape(codes.shape), 1, axis=1)
+        held[:, values < 0] = 0
+        return held @ held.T > 0
 
     def compare(batches):
         for rows, groups in whole_groups(batches, ["label", "size", "bucket", "_left", "_right"]):
             node, copies, own, bucket = (rows.column(c).to_numpy() for c in ("node", "copies", "_own", "bucket"))
+            every = rows.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
             split = rows.column("_left").to_numpy() != rows.column("_right").to_numpy()
             out = []
             for start, stop in groups:
@@ -120,25 +127,19 @@ def link(classes: DataFrame) -> DataFrame:
                 np.fill_diagonal(linked, False)
                 if split[start]:
                     linked &= own[start:stop, None] != own[None, start:stop]
-                one, other = np.nonzero(linked)
-                if len(one):
-                    codes = buckets(vectors)
-                    counts = np.zeros(stop - start, dtype=np.int64)
-                    for i in range(0, len(one), 100_000):
-                        a, b = one[i:i + 100_000], other[i:i + 100_000]
-                        fresh = first_shared(codes[a], codes[b]) == bucket[start]
-                        np.add.at(counts, a[fresh], copies[start:stop][b[fresh]])
-                    out.append((node[start:stop], counts, least_reachable(linked, node[start:stop])))
+                if linked.any():
+                    fresh = linked & ~share_earlier(every[start:stop], bucket[start])
+                    out.append((node[start:stop], fresh @ copies[start:stop], least_reachable(linked, node[start:stop])))
             if out:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["node", "n_links", "least"])
 
-    posted = map_batches(
-        classes.select("label", "size", "node", "embedding"), post, "label int, size int, bucket long, node long")
-    shared = posted.join(posted.groupBy("label", "size", "bucket").count().where("count > 1").drop("count"),
-                         ["label", "size", "bucket"])
-    candidates = shared.join(classes.select("node", "copies", "embedding"), "node")
+    bucket = F.explode(F.array_distinct("buckets")).alias("bucket")
+    keys = ["label", "size", "bucket"]
+    places = classes.select("label", "size", bucket, "node")
+    shared = places.join(places.groupBy(*keys).count().where("count > 1").drop("count"), keys)
+    candidates = shared.join(classes.select("node", "copies", "embedding", "buckets"), "node")
     return map_batches(
-        comparison_blocks(candidates, ["label", "size", "bucket"], "node", BLOCK_ROWS), compare, "node long, n_links long, least long")
+        comparison_blocks(candidates, keys, "node", BLOCK_ROWS), compare, "node long, n_links long, least long")
 
 
 def near_duplicates(embeddings: DataFrame) -> DataFrame:
@@ -157,7 +158,8 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     comparable = F.col("label").isNotNull() & usable("embedding")
     sound = rows.where(comparable).withColumn("size", F.size("embedding"))
     equal = ["label", "size", "embedding"]
-    classes = stored(sound.groupBy(*equal).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    distinct = sound.groupBy(*equal).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    classes = stored(posted(distinct), "vectors")
     links = stored(link(classes), "vector_links")
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
     counted = links.groupBy("node").agg(F.sum("n_links").alias("linked"))
