@@ -65,7 +65,7 @@ def test_csv_round_trip(spark):
     back = load_csv(spark, f"{root}/with_header", RECORD_SCHEMA, header=True)
     assert _rows(back) == _rows(df)
     assert _rows(load_csv(spark, f"{root}/no_header", RECORD_SCHEMA, header=False)) == _rows(df)
-    inferred = load_csv_inferred(spark, f"{root}/with_header")
+    inferred = load_csv_inferred(spark, f"{root}/with_header", RECORD_SCHEMA.fieldNames())
     assert inferred.columns == RECORD_COLUMNS
     assert dict(inferred.dtypes)["id"] in ("int", "bigint")
     assert inferred.count() == 7

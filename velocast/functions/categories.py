@@ -74,7 +74,9 @@ def flag_code(flag) -> Column:
     return _code(_col(flag), FLAG_CODES)
 
 
-def weather_label(weather="weather") -> Column:
-    """The stored label if it is exactly one of the four known labels, else null."""
-    c = _col(weather)
-    return F.when(c.isin(*WEATHER_LABELS), c)
+def decoded_weather(code="weather_code") -> Column:
+    """The weather label of a text code, null for any other code."""
+    label = F.lit(None).cast("string")
+    for name, own in WEATHER_CODES.items():
+        label = F.when(_col(code) == own, name).otherwise(label)
+    return label

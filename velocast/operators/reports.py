@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions import calendar as cal
-from velocast.functions.categories import TEMP_CATEGORIES
+from velocast.functions.categories import TEMP_CATEGORIES, decoded_weather
 from velocast.operators.normalize import join_on_key
 from velocast.operators.relational import filter_to_winner, group_representative, rows_at_extreme, top_k
 
@@ -141,18 +141,14 @@ def temperature_frequency(t: dict[str, DataFrame], year: int = 2017) -> DataFram
     return out.orderBy(F.col("count").desc(), F.col("temp_category").asc_nulls_first())
 
 
-def decode_weather(fact: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Turn ``weather_code`` back into its label with a broadcast left join.
-
-    The lookup holds at most four rows (one per known label), and rows with
-    the empty code find no match, so each fact row appears exactly once.
-    """
-    return fact.join(F.broadcast(lookup), on="weather_code", how="left")
+def decode_weather(fact: DataFrame) -> DataFrame:
+    """Add the ``weather`` label of each ``weather_code``; the empty code has none."""
+    return fact.withColumn("weather", decoded_weather("weather_code"))
 
 
 def weather_frequency(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
     """Readings per decoded weather label, unknown labels together under null."""
-    decoded = decode_weather(_year_fact(t, year), t["lookup"])
+    decoded = decode_weather(_year_fact(t, year))
     out = decoded.groupBy("weather").count()
     return out.orderBy(F.col("count").desc(), F.col("weather").asc_nulls_first())
 
@@ -203,7 +199,7 @@ def _summary_aggs():
 
 def monthly_summary(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
     """Per month name: humidity, windspeed and demand statistics and one sample row's categories."""
-    decoded = decode_weather(_year_fact(t, year), t["lookup"])
+    decoded = decode_weather(_year_fact(t, year))
     out = decoded.groupBy(cal.month_name("ts").alias("month")).agg(*_summary_aggs())
     out = out.select(
         F.col("_sample.temp_category").alias("temp_category"),
@@ -224,19 +220,17 @@ def monthly_demand(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
 def peak_month_summary(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
     """The monthly summary row of the month with the highest mean demand.
 
-    The winning month is found by a take-ordered over the monthly demand and
-    applied with a broadcast semi join; nothing passes through the driver.
+    The summary already holds that mean, so its first row by demand is taken.
     """
-    summary = monthly_summary(t, year)
-    demand = monthly_demand(t, year).where(F.col("average_demand").isNotNull())
+    summary = monthly_summary(t, year).where(F.col("average_demand").isNotNull())
     order = [F.col("average_demand").desc(), F.col("month").asc()]
-    return filter_to_winner(summary, demand, "month", order).select(*SUMMARY_COLUMNS)
+    return top_k(summary, order, 1).select(*SUMMARY_COLUMNS)
 
 
 def yearly_monthly_summary(t: dict[str, DataFrame]) -> DataFrame:
     """The monthly summary of every year at once, keyed by (year, month)."""
     fact = t["fact"].where(F.col("ts").isNotNull())
-    decoded = decode_weather(fact, t["lookup"])
+    decoded = decode_weather(fact)
     out = decoded.groupBy(F.year("ts").alias("year"), cal.month_name("ts").alias("month")).agg(
         *_summary_aggs()
     )

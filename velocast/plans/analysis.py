@@ -46,9 +46,10 @@ def workingday_t_test(spark, tables_dir):
 
 
 def zone_demand_slopes(spark, tables_dir):
-    """Per zone: slope, intercept and p-value of demand on each feature."""
+    """Per zone: slope, intercept and p-value of demand on each feature; null where either is constant."""
     out = S.simple_regression(cleaned_with_zone(spark, tables_dir), by=["zone_id"])
-    return out.drop("t_statistic")
+    tested = F.col("p_value").isNotNull()
+    return out.withColumns({c: F.when(tested, F.col(c)) for c in ("slope", "intercept")}).drop("t_statistic")
 
 
 def zone_workingday_tests(spark, tables_dir):

@@ -22,14 +22,14 @@ def ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> tuple[DataFram
         "status", F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
     )
     publish(classified, f"{out_dir}/lines", partition_by=["status"])
-    stored = read_published(spark, f"{out_dir}/lines")
+    stored = read_published(spark, f"{out_dir}/lines", schema=classified.schema)
     valid = FD.valid_readings(stored.where(F.col("status") == "valid"))
     quarantine = FD.rejected_lines(stored.where(F.col("status") == "rejected"))
     return valid, quarantine
 
 
 _NUMBERS_OK = " AND ".join(
-    f"(f[{i}] = '' OR regexp_full_match(f[{i}], '{FD.NUMBER_PATTERN[1:-1]}'))" for i in range(7, 12)
+    f"(f[{i}] = '' OR regexp_full_match(f[{i}], '{FD.NUMBER_PATTERN[1:-2]}'))" for i in range(7, 12)
 )
 
 # Classified lines of the counted uploads, stated in SQL.
@@ -41,9 +41,9 @@ l AS (SELECT *, string_split(line, ',') AS f FROM feed_lines
       WHERE batch_id IN (SELECT batch_id FROM win) AND line <> '' AND line <> '{FD.HEADER}'),
 c AS (SELECT *, CASE
         WHEN len(f) <> 11 THEN 'field_count'
-        WHEN NOT (regexp_full_match(f[1], '{FD.INTEGER_PATTERN[1:-1]}')
+        WHEN NOT (regexp_full_match(f[1], '{FD.INTEGER_PATTERN[1:-2]}')
                   AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL) THEN 'bad_id'
-        WHEN NOT (regexp_full_match(f[2], '{FD.TIMESTAMP_PATTERN[1:-1]}')
+        WHEN NOT (regexp_full_match(f[2], '{FD.TIMESTAMP_PATTERN[1:-2]}')
                   AND TRY_CAST(f[2] AS TIMESTAMP) IS NOT NULL) THEN 'bad_timestamp'
         WHEN NOT ({_NUMBERS_OK}) THEN 'bad_number' END AS reason
       FROM l),

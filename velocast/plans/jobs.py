@@ -7,6 +7,8 @@ rerun after a stop never reads a half-written table.
 
 from __future__ import annotations
 
+import hashlib
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from velocast.operators.sampling import sampled_backups
 from velocast.operators.timeseries import chronological_split, forecast_error, resample_weekly, walk_forward_forecast
 from velocast.operators.versions import current_readings
 from velocast.plans.sql_parts import HUMIDITY_CATEGORY, MONTH_NUMBER, TEMP_CATEGORY, WEEK_NUMBER, with_current
-from velocast.session import cut_lineage, fresh_dir
+from velocast.session import cut_lineage, fresh_dir, job_dir
 from velocast.sources.sinks import publish, read_published
 from velocast.sources.tables import HOURS_SCHEMA, demand_hours
 
@@ -124,13 +126,15 @@ def coded_reports_job(spark, tables_dir, year=2017, out_dir=None):
 def hours_by_year_export(spark, tables_dir, out_dir=None):
     """Current readings written partitioned by year and zone_id; returns the table read back.
 
-    A year report filtering on ``year`` then reads only that year's folders.
+    A year report filtering on ``year`` then reads only that year's folders,
+    and a busy zone is written by several tasks. Each data folder has its own
+    default place below the shared folder.
     Each write publishes a new version, so writing again replaces the
     earlier export for readers and a stopped write is never read.
     """
-    base = out_dir or fresh_dir(spark, "hours_by_year")
+    base = out_dir or job_dir(spark, "hours_by_year", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
     cur = current_readings(demand_hours(spark, tables_dir)).withColumn("year", F.year("ts"))
-    publish(cur.repartition("year", "zone_id"), base, partition_by=["year", "zone_id"])
+    publish(cur.hint("rebalance", "year", "zone_id"), base, partition_by=["year", "zone_id"])
     schema = T.StructType(HOURS_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
     return read_published(spark, base, schema=schema).select(*schema.fieldNames())
 

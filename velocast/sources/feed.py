@@ -33,11 +33,11 @@ from velocast.sources.tables import MEASURE_COLUMNS, RECORD_COLUMNS, TEXT_COLUMN
 # Header line of an uploaded file: the eleven field names in record order.
 HEADER = "id,timestamp,season,holiday,workingday,weather,temp,temp_feel,humidity,windspeed,demand"
 FIELD_COUNT = 11
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 )
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 LINE_COLUMNS = ["batch_id", "station_id", "file_name", "line_no", "received_at"]
 REJECT_REASONS = ["field_count", "bad_id", "bad_timestamp", "bad_number"]
 

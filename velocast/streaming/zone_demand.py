@@ -63,10 +63,15 @@ def start_streams(spark: SparkSession, source_dir: str, out_dir: str, files_per_
     return versions, late
 
 
+def hour_start() -> Column:
+    """Full hour of ``ts``, built from its date and hour so that no session time zone takes part."""
+    return F.expr("cast(to_date(ts) as timestamp_ntz) + make_dt_interval(0, hour(ts))")
+
+
 def hourly_zone_demand(versions: DataFrame) -> DataFrame:
     """Counted ids, mean and maximum demand per (zone_id, hour_start) over on-time versions."""
     counted = current_readings(versions)
-    return counted.groupBy("zone_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    return counted.groupBy("zone_id", hour_start().alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("demand").alias("avg_demand"),
         F.max("demand").alias("max_demand"),
