@@ -11,8 +11,10 @@ how much of a text fits a token budget, without encoding again.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -21,12 +23,19 @@ from pyspark.sql import functions as F
 
 from velocast.llm.storage import table
 from velocast.llm.tasks import map_batches
-from velocast.llm.tokens import (BYTE_TOKENIZER, _LATIN, _SPLIT, WordCache, encoder, rank_encoding,
+from velocast.llm.tokens import (BYTE_TOKENIZER, _LATIN, _SPLIT, PieceCache, WordCache, encoder, rank_encoding,
                                  read_definition, tokenizer_file)
 
 TOKEN_LIMIT = 512
 _PIECE = regex.compile(_SPLIT)
 _CONTRACTIONS = {"'re", "'ve", "'ll"}
+# Texts whose counts are not simply those of their pieces.
+_JOINED = re.compile("<\\||\\s\\s|[^\x00-\x1b\x20-ɏ]")
+
+
+def changes(counts: list[int]) -> bytes:
+    """Differences of successive counts, as signed bytes."""
+    return bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
 
 
 class PrefixCounter:
@@ -37,33 +46,42 @@ class PrefixCounter:
         if self.ranks is None:
             raise ValueError("prefix counts need a byte-level vocabulary whose ids are in merge order")
         self.encode = encoder(definition)
-        self.ids = self.ranks._mergeable_ranks
-        self.longest = max(map(len, self.ids))
         self.special = re.compile("|".join(map(re.escape, self.ranks.special_tokens_set)) or "(?!)")
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
-
-    def stand_together(self, left: bytes, right: bytes) -> bool:
+        # Finds all tokens that end at each byte; a character stands for each byte.
+        self.tokens = ahocorasick.Automaton()
+        self.bytes = {}
+        for token, rank in self.ranks._mergeable_ranks.items():
+            self.tokens.add_word(token.decode("latin-1"), (len(token), rank))
+            self.bytes[rank] = token
+        self.tokens.make_automaton()
+        self.pairs: dict[int, bool] = {}
+        self.pieces = PieceCache(lambda piece: changes(self.piece(piece)))
+
+    def stand_together(self, left: int, right: int) -> bool:
         """Whether the encoding of both tokens' bytes is just these two tokens."""
-        if len(self.pairs) >= 400_000:
+        if len(self.pairs) >= 500_000:
             self.pairs.clear()
-        fits = self.pairs[left, right] = (
-            self.ranks._encode_single_piece(left + right) == [self.ids[left], self.ids[right]])
+        fits = self.pairs[left << 32 | right] = (
+            self.ranks._encode_single_piece(self.bytes[left] + self.bytes[right]) == [left, right])
         return fits
 
-    def piece(self, data: bytes) -> list[int]:
-        """Counts at the prefixes of one pre-tokenised piece."""
-        ids, pairs, longest = self.ids, self.pairs, self.longest
-        last, counts = [b""], [0]
-        for end in range(1, len(data) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = data[start:end]
-                if token in ids and (not start or (
-                        fits if (fits := pairs.get((last[start], token))) is not None
-                        else self.stand_together(last[start], token))):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+    def piece(self, text: str) -> list[int]:
+        """Counts at the byte prefixes of one pre-tokenised piece."""
+        pairs, last, counts, done = self.pairs, [0], [0], -1
+        for end, (size, token) in self.tokens.iter(text.encode().decode("latin-1")):
+            if end == done:
+                continue
+            start = end + 1 - size
+            if start:
+                fits = pairs.get(last[start] << 32 | token)
+                if not (self.stand_together(last[start], token) if fits is None else fits):
+                    continue
+            done = end
+            last.append(token)
+            counts.append(counts[start] + 1)
         del counts[0]
+        if text in _CONTRACTIONS:  # one piece only when complete
+            counts[1] = counts[0] + 1
         return counts
 
     def ordinary(self, text: str) -> list[int]:
@@ -75,15 +93,13 @@ class PrefixCounter:
         """
         counts, base, run, ends = [], 0, "", []
         for piece in _PIECE.findall(text):
-            own = self.piece(piece.encode())
-            if piece in _CONTRACTIONS:
-                own[1] = own[0] + 1
+            own = self.piece(piece)
             counts += [base + n for n in own] if base else own
             if run and piece[0].isspace():
                 first = len(piece[0].encode())
                 start = len(counts) - len(own)
                 counts[start:start + first] = [base - ends[-1] + n
-                                               for n in self.piece((run + piece[0]).encode())[-first:]]
+                                               for n in self.piece(run + piece[0])[-first:]]
             base += own[-1]
             run, ends = (piece, own) if piece.isspace() else ("", own)
         if counts and not _LATIN.fullmatch(text) and base != len(self.encode(text)):
@@ -99,6 +115,8 @@ class PrefixCounter:
 
         A special token counts as one once it is complete.
         """
+        if not _JOINED.search(text):
+            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
         counts, base, at = [], 0, 0
         for match in self.special.finditer(text):
             own = self.ordinary(text[at:match.end() - 1])
@@ -108,12 +126,15 @@ class PrefixCounter:
             counts.append(base)
             at = match.end()
         counts += [base + n for n in self.ordinary(text[at:])]
-        return bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
+        return changes(counts)
 
 
 @lru_cache(maxsize=2)
-def step_cache(definition: str) -> WordCache:
-    return WordCache(PrefixCounter(definition).steps)
+def step_counter(definition: str) -> Callable[[str], bytes]:
+    """Steps of whole texts; those with joined pieces go word by word."""
+    steps = PrefixCounter(definition).steps
+    words = WordCache(steps)
+    return lambda text: b"".join(words.all(text)) if _JOINED.search(text) else steps(text)
 
 
 def prefix_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -126,10 +147,10 @@ def prefix_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = read_definition(tokenizer_path)
 
     def run(batches):
-        cache = step_cache(definition)
+        count = step_counter(definition)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                steps = [b"".join(cache.all(text)) if text else b"" for text in part.column(1).to_pylist()]
+                steps = [count(text) if text else b"" for text in part.column(1).to_pylist()]
                 yield pa.record_batch(
                     [part.column(0), pa.array(map(len, steps), pa.int64()),
                      pa.array([int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps], pa.int64()),

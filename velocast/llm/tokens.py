@@ -1,10 +1,11 @@
-"""Token ids of whole texts, by way of a cache of space-led words.
-
-Both tokenizer families used here never put a token across the point between
-a non-space character and a plain space that follows it. A text can therefore
-be cut at these points, and each part encoded by itself: the ids of the text
-are the ids of its parts, one after the other. Words repeat, so most parts come
-from a cache.
+"""Token ids of whole texts.
+
+Latin texts take a short way: merge ranks for byte-level vocabularies, a cache
+of pieces for vocabularies of lower-cased words. All others are cut into
+space-led words. Both tokenizer families never put a token across the point
+between a non-space character and a plain space that follows it, so the ids of a
+text are the ids of these words, one after the other. Words repeat, so most
+come from a cache.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from collections.abc import Callable
 from functools import lru_cache
 from struct import pack
 
+import regex
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
-_LATIN = re.compile("[\x00-ɏ]*")
+# Characters on whose classes all Unicode tables and pattern engines agree.
+_LATIN = re.compile("[\x00-\x1b\x20-ɏ]*")
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -140,6 +144,54 @@ def id_cache(definition: str) -> WordCache:
     return WordCache(lambda text: pack(f"<{len(ids := encode(text))}I", *ids))
 
 
+class PieceCache(dict):
+    """What ``make`` gives for each short piece of text; emptied when ``size`` pieces are held."""
+
+    def __init__(self, make: Callable[[str], bytes], size: int = 500_000, longest: int = 48):
+        super().__init__()
+        self.make, self.size, self.longest = make, size, longest
+
+    def __missing__(self, piece: str) -> bytes:
+        value = self.make(piece)
+        if len(piece) <= self.longest:
+            if len(self) >= self.size:
+                self.clear()
+            self[piece] = value
+        return value
+
+
+def lower_word_pattern(definition: str) -> str | None:
+    """The pattern that finds the pieces of a lower-cased text; None for tokenizers that work in another way."""
+    made = json.loads(definition)
+    steps = [s["type"] for s in (made["normalizer"] or {}).get("normalizers", [])]
+    cuts = made["pre_tokenizer"].get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
+        return None
+    return cuts[0]["pattern"]["Regex"] if cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] else None
+
+
+@lru_cache(maxsize=4)
+def latin_encoder(definition: str) -> Callable[[str], bytes] | None:
+    """Encodes whole Latin texts without special tokens; None where only the tokenizers library can."""
+    if pattern := lower_word_pattern(definition):
+        find, model = regex.compile(pattern).findall, tokenizer(definition).model
+        shown = {b: c for c, b in byte_characters().items()}
+
+        def piece_ids(piece: str) -> bytes:
+            ids = [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(shown))]
+            return pack(f"<{len(ids)}I", *ids)
+
+        known = PieceCache(piece_ids)
+        return lambda text: b"".join(map(known.__getitem__, find(text.lower())))
+    if '"use_regex":true' in definition.replace(" ", "") and (ranks := rank_encoding(definition)):
+        return lambda text: ranks.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+    return None
+
+
 def encode_bytes(definition: str, text: str | None) -> bytes:
     """Ids of a whole text as little-endian unsigned 32-bit numbers; none for a null text."""
-    return b"".join(id_cache(definition).all(text)) if text else b""
+    if not text:
+        return b""
+    if "<|" not in text and _LATIN.fullmatch(text) and (encode := latin_encoder(definition)):
+        return encode(text)
+    return b"".join(id_cache(definition).all(text))
