@@ -10,7 +10,7 @@ from velocast.functions import calendar as cal
 from velocast.functions.categories import flag_code, humidity_category, temp_category, weather_code
 from velocast.operators import reports as R
 from velocast.operators.cleaning import drop_missing
-from velocast.operators.normalize import coded_tables, keyed_tables, rejoin_keyed
+from velocast.operators.normalize import coded_tables, keyed_readings, keyed_tables, rejoin_keyed
 from velocast.operators.timeseries import resample_weekly
 from velocast.operators.versions import current_readings
 from tests.edge_rows import edge_hours
@@ -58,13 +58,13 @@ def test_calendar_names_ignore_session_time_zone(spark):
 
 
 def test_coldest_moments_keeps_ties_over_all_years(spark):
-    t = keyed_tables(current_readings(edge_hours(spark)))
+    t = keyed_readings(current_readings(edge_hours(spark)))
     rows = sorted(r.demand for r in R.coldest_moments(t).collect())
     assert rows == [2.0, 9.0]
 
 
 def test_workingday_conditions_skip_blanks(spark):
-    t = keyed_tables(current_readings(edge_hours(spark)))
+    t = keyed_readings(current_readings(edge_hours(spark)))
     out = {r.workingday: r for r in R.workingday_conditions(t, 2017).collect()}
     assert out["No"].avg_windspeed == 4.0
 

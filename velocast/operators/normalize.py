@@ -40,9 +40,9 @@ CODED_WEATHER = ["weather", "weather_code"]
 CODED_TIME = ["ts", "hour_number", "weekday_number", "month_number"]
 
 
-def keyed_tables(current: DataFrame) -> dict[str, DataFrame]:
-    """Split current readings into the id-keyed fact, weather, holiday and time tables."""
-    wide = current.select(
+def keyed_readings(current: DataFrame) -> DataFrame:
+    """Current readings with all columns of the keyed tables, in one table."""
+    return current.select(
         "id", "ts", "season", "holiday", "workingday", "weather",
         "temp", "temp_feel", "humidity", "windspeed", "demand",
         humidity_category("humidity").alias("humidity_category"),
@@ -52,6 +52,11 @@ def keyed_tables(current: DataFrame) -> dict[str, DataFrame]:
         cal.monday_week("ts").alias("week_number"),
         cal.month_number("ts").alias("month_number"),
     )
+
+
+def keyed_tables(current: DataFrame) -> dict[str, DataFrame]:
+    """Split current readings into the id-keyed fact, weather, holiday and time tables."""
+    wide = keyed_readings(current)
     return {
         "fact": wide.select(*KEYED_FACT),
         "weather": wide.select(*KEYED_WEATHER),

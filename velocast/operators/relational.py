@@ -32,15 +32,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 1) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def filter_to_winner(df: DataFrame, scores: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """Rows of ``df`` whose ``key`` equals the key of the best row of ``scores``.
-
-    The winner is one row, so it is broadcast into a left semi join.
-    """
-    winner = top_k(scores, order, 1).select(key)
-    return df.join(F.broadcast(winner), on=key, how="left_semi")
-
-
 def group_representative(cols: Sequence[str], order: str = "id") -> Column:
     """Values of ``cols`` taken together from the group's row with the smallest ``order``."""
     return F.min_by(F.struct(*cols), F.col(order))
@@ -50,11 +41,3 @@ def key_violations(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
     """Keys that occur more than once, with their row count."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.groupBy(*keys).count().where(F.col("count") > 1)
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def desc_nulls_last(col: str) -> Column:
-    return F.col(col).desc_nulls_last()

@@ -1,7 +1,7 @@
 """Calendar and weather reports over normalised readings.
 
-Reports over the keyed layout take the dict of ``keyed_tables``; reports
-over the coded layout take the dict of ``coded_tables`` (only its ``fact``
+Reports over the keyed layout take one table with the columns they name, from
+``keyed_readings`` or joined from stored ``keyed_tables``; reports over the coded layout take the dict of ``coded_tables`` (only its ``fact``
 and ``lookup`` are read). Year reports keep rows with ``ts`` in the year;
 measures are averaged over their non-null values.
 """
@@ -13,27 +13,21 @@ from pyspark.sql import functions as F
 
 from velocast.functions import calendar as cal
 from velocast.functions.categories import TEMP_CATEGORIES, decoded_weather
-from velocast.operators.normalize import join_on_key
-from velocast.operators.relational import filter_to_winner, group_representative, rows_at_extreme, top_k
+from velocast.operators.relational import group_representative, rows_at_extreme, top_k
 
 CALENDAR_KEYS = ["weekday_name", "month", "season"]
 
 
 # ---------------------------------------------------------------- keyed reports
 
-def coldest_moments(t: dict[str, DataFrame]) -> DataFrame:
+def coldest_moments(readings: DataFrame) -> DataFrame:
     """ts and demand of every reading at the lowest temperature of all years; ties kept."""
-    coldest = rows_at_extreme(t["weather"].select("id", "temp"), "temp", "min")
-    joined = join_on_key([coldest, t["time"].select("id", "ts"), t["fact"]])
-    return joined.select("ts", "demand")
+    return rows_at_extreme(readings.select("ts", "temp", "demand"), "temp", "min").select("ts", "demand")
 
 
-def workingday_conditions(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
+def workingday_conditions(readings: DataFrame, year: int = 2017) -> DataFrame:
     """Mean, maximum and minimum windspeed and humidity per workingday value."""
-    time = cal.filter_year(t["time"], year).select("id", "ts")
-    joined = join_on_key([time, t["holiday"].select("id", "workingday"),
-                          t["weather"].select("id", "windspeed", "humidity")])
-    return joined.groupBy("workingday").agg(
+    return cal.filter_year(readings, year).groupBy("workingday").agg(
         F.avg("windspeed").alias("avg_windspeed"),
         F.max("windspeed").alias("max_windspeed"),
         F.min("windspeed").alias("min_windspeed"),
@@ -43,11 +37,9 @@ def workingday_conditions(t: dict[str, DataFrame], year: int = 2017) -> DataFram
     )
 
 
-def top_week_demand(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
+def top_week_demand(readings: DataFrame, year: int = 2017) -> DataFrame:
     """The (week number, month, season) with the highest mean demand; one row."""
-    time = cal.filter_year(t["time"], year).select("id", "week_number", "month_number", "season")
-    joined = join_on_key([time, t["fact"]])
-    groups = joined.groupBy("week_number", "month_number", "season").agg(
+    groups = cal.filter_year(readings, year).groupBy("week_number", "month_number", "season").agg(
         F.avg("demand").alias("avg_demand")
     )
     return top_k(
@@ -58,11 +50,9 @@ def top_week_demand(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
     )
 
 
-def demand_by_humidity(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
+def demand_by_humidity(readings: DataFrame, year: int = 2017) -> DataFrame:
     """Mean demand per humidity category with the humidity of its smallest-id row."""
-    time = cal.filter_year(t["time"], year).select("id", "ts")
-    joined = join_on_key([time, t["weather"].select("id", "humidity", "humidity_category"), t["fact"]])
-    out = joined.groupBy("humidity_category").agg(
+    out = cal.filter_year(readings, year).groupBy("humidity_category").agg(
         F.avg("demand").alias("avg_demand"),
         F.min_by("humidity", "id").alias("humidity"),
     )
@@ -112,15 +102,21 @@ def demand_extremes(t: dict[str, DataFrame], year: int = 2017) -> DataFrame:
 
 
 def _weekday_hours(t: dict[str, DataFrame], year: int, best: bool) -> DataFrame:
-    fact = _with_calendar(_year_fact(t, year))
-    groups = fact.groupBy(*CALENDAR_KEYS).agg(F.avg("demand").alias("avg_demand")).where(
-        F.col("avg_demand").isNotNull()
-    )
-    first = F.col("avg_demand").desc() if best else F.col("avg_demand").asc()
-    order = [first] + [F.col(k).asc_nulls_first() for k in CALENDAR_KEYS]
-    rows = filter_to_winner(fact, groups, "weekday_name", order)
-    out = rows.groupBy(cal.hour_number("ts").alias("hour_number"), "weekday_name").agg(
-        F.avg("demand").alias("avg_demand")
+    """Hourly means on the weekday of the best or worst calendar group.
+
+    Sums and counts per calendar group and hour are taken in one pass; both the
+    winning group and the hourly means follow from these few rows.
+    """
+    parts = _with_calendar(_year_fact(t, year)).groupBy(
+        *CALENDAR_KEYS, cal.hour_number("ts").alias("hour_number")
+    ).agg(F.sum("demand").alias("total"), F.count("demand").alias("n"))
+    group = Window.partitionBy(*CALENDAR_KEYS)
+    mean = F.try_divide(F.sum("total").over(group), F.sum("n").over(group))
+    ranked = parts.withColumn("_rank", -mean if best else mean)
+    first = F.min(F.when(F.col("_rank").isNotNull(), F.struct("_rank", *CALENDAR_KEYS))).over(Window.partitionBy())
+    rows = ranked.withColumn("_first", first).where(F.col("weekday_name") == F.col("_first.weekday_name"))
+    out = rows.groupBy("hour_number", "weekday_name").agg(
+        F.try_divide(F.sum("total"), F.sum("n")).alias("avg_demand")
     )
     return out.orderBy(F.col("avg_demand").desc_nulls_last(), F.col("hour_number"))
 

@@ -11,7 +11,7 @@ from velocast.operators.versions import current_readings
 from velocast.plans.analysis import cleaned
 from velocast.plans.sql_parts import WEEK_END, YEAR_2017, with_current
 from velocast.plans.tables import _COMPLETE
-from velocast.session import fresh_dir
+from velocast.session import cut_lineage, fresh_dir
 from velocast.sources.sinks import publish, read_published
 from velocast.sources.tables import demand_hours
 
@@ -55,16 +55,17 @@ def forecast_rmse(spark, tables_dir, year=2017):
     return TS.forecast_error(ma1_walk_forward(spark, tables_dir, year))
 
 
-def station_weekly(current: DataFrame) -> DataFrame:
+def weekly_demand(current: DataFrame, key: str) -> DataFrame:
+    """Weekly mean demand and reading count of each series that ``key`` names."""
     rows = current.where(F.col("ts").isNotNull() & F.col("demand").isNotNull())
-    return TS.resample_weekly(rows, "ts", "demand", by=["station_id"], count="readings").withColumnRenamed(
+    return TS.resample_weekly(rows, "ts", "demand", by=[key], count="readings").withColumnRenamed(
         "demand", "avg_demand"
     )
 
 
 def station_weekly_demand(spark, tables_dir):
     """Weekly mean demand and reading count per station, weeks labelled by their Sunday."""
-    out = station_weekly(current_readings(demand_hours(spark, tables_dir)))
+    out = weekly_demand(current_readings(demand_hours(spark, tables_dir)), "station_id")
     return out.select("station_id", "week_end", "readings", "avg_demand").orderBy("station_id", "week_end")
 
 
@@ -74,25 +75,29 @@ FROM cur WHERE ts IS NOT NULL AND demand IS NOT NULL GROUP BY 1, 2
 """
 
 
-def station_backtest(weekly: DataFrame, forecasts_dir: str) -> DataFrame:
-    """Backtest every station's weekly demand; per-week forecasts are published to ``forecasts_dir``."""
-    spark = weekly.sparkSession
-    split = TS.chronological_split(weekly, "week_end", 0.7, by=["station_id"])
-    forecasts = TS.walk_forward_forecast(split, "avg_demand", by=["station_id"])
-    publish(forecasts, forecasts_dir)
-    stored = read_published(spark, forecasts_dir)
-    errors = TS.forecast_error(stored, by=["station_id"])
-    weeks = weekly.groupBy("station_id").agg(F.count(F.lit(1)).alias("weeks"))
-    out = weeks.join(errors, "station_id", "left").select(
-        "station_id", "weeks",
+def backtest(weekly: DataFrame, key: str, forecasts_dir: str) -> DataFrame:
+    """Backtest the weekly demand of every series; per-week forecasts are published to ``forecasts_dir``."""
+    weekly = cut_lineage(weekly)  # read for the forecasts and again for the number of weeks
+    split = TS.chronological_split(weekly, "week_end", 0.7, by=[key])
+    publish(TS.walk_forward_forecast(split, "avg_demand", by=[key]), forecasts_dir)
+    errors = TS.forecast_error(read_published(weekly.sparkSession, forecasts_dir), by=[key])
+    weeks = weekly.groupBy(key).agg(F.count(F.lit(1)).alias("weeks"))
+    out = weeks.join(errors, key, "left").select(
+        key, "weeks",
         F.coalesce("test_weeks", F.lit(0)).cast("long").alias("test_weeks"),
         F.coalesce("forecasts", F.lit(0)).cast("long").alias("forecasts"),
         "rmse",
     )
-    return out.orderBy("station_id")
+    return out.orderBy(key)
 
 
 def station_ma1_backtest(spark, tables_dir, forecasts_dir=None):
     """Per station: weeks, test weeks, forecasts made and RMSE of walk-forward MA(1) forecasts."""
-    weekly = station_weekly(current_readings(demand_hours(spark, tables_dir)))
-    return station_backtest(weekly, forecasts_dir or fresh_dir(spark, "station_ma1_forecasts"))
+    weekly = weekly_demand(current_readings(demand_hours(spark, tables_dir)), "station_id")
+    return backtest(weekly, "station_id", forecasts_dir or fresh_dir(spark, "station_ma1_forecasts"))
+
+
+def zone_weekly_ma1_backtest(spark, tables_dir, forecasts_dir=None):
+    """Per zone: how well walk-forward MA(1) forecasts predict its weekly demand."""
+    weekly = weekly_demand(current_readings(demand_hours(spark, tables_dir)), "zone_id")
+    return backtest(weekly, "zone_id", forecasts_dir or fresh_dir(spark, "zone_ma1_forecasts"))

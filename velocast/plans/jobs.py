@@ -95,10 +95,10 @@ def keyed_reports_job(spark, tables_dir, year=2017, out_dir=None):
     out = out_dir or fresh_dir(spark, "keyed_reports")
     t = build_keyed(current_readings(demand_hours(spark, tables_dir)), f"{out}/tables")
     reports = {
-        "coldest_moments": R.coldest_moments(t),
-        "workingday_conditions": R.workingday_conditions(t, year),
-        "top_week_demand": R.top_week_demand(t, year),
-        "demand_by_humidity": R.demand_by_humidity(t, year),
+        "coldest_moments": R.coldest_moments(join_on_key([t["weather"], t["time"], t["fact"]])),
+        "workingday_conditions": R.workingday_conditions(join_on_key([t["time"], t["holiday"], t["weather"]]), year),
+        "top_week_demand": R.top_week_demand(join_on_key([t["time"], t["fact"]]), year),
+        "demand_by_humidity": R.demand_by_humidity(join_on_key([t["time"], t["weather"], t["fact"]]), year),
     }
     return _store_reports(spark, reports, f"{out}/reports")
 

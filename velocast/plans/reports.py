@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velocast.operators import reports as R
-from velocast.operators.normalize import coded_tables, keyed_tables
+from velocast.operators.normalize import coded_tables, keyed_readings
 from velocast.operators.versions import current_readings
 from velocast.plans.sql_parts import (
     HOUR_NUMBER, HUMIDITY_CATEGORY, MONTH_NUMBER, TEMP_CATEGORY, WEATHER_LABEL, WEEK_NUMBER,
@@ -24,8 +24,8 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_readings(demand_hours(spark, tables_dir))
 
 
-def keyed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return keyed_tables(current(spark, tables_dir))
+def keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed_readings(current(spark, tables_dir))
 
 
 def coded(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -15,6 +15,9 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEM
              mode: str = "FAILFAST") -> DataFrame:
     """Positional load into a declared schema; empty fields become null.
 
+    Quoted fields may hold commas, doubled quotes and line breaks. With
+    ``header``, the first line of every file is left out.
+
     ``mode`` is Spark's CSV parse mode: FAILFAST ends the load at a bad value,
     PERMISSIVE makes it null, DROPMALFORMED leaves its line out.
     """
@@ -22,7 +25,10 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEM
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", mode)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("columnPruning", False)  # records with missing or extra fields are found whatever is selected
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
 

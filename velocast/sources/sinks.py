@@ -103,5 +103,8 @@ def read_published(spark: SparkSession, base: str, schema: T.StructType | None =
 
 
 def drop_table_columns(spark: SparkSession, base: str, cols: Sequence[str]) -> str:
-    """Publish a new version of the table at ``base`` without ``cols``."""
-    return publish(read_published(spark, base).drop(*cols), base)
+    """Publish a new version of the table at ``base`` without ``cols``; nothing is written if they are gone already."""
+    table = read_published(spark, base)
+    if not set(cols) & set(table.columns):
+        return current_version(spark, base)
+    return publish(table.drop(*cols), base)
