@@ -8,6 +8,8 @@ Labels are compared exactly, so case and space variants do not match.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ WEATHER_CODES = {
 WEATHER_LABELS = list(WEATHER_CODES)
 # Yes/no flags and their text codes.
 FLAG_CODES = {"No": "0", "Yes": "1"}
+SEASONS = ["spring", "summer", "fall", "winter"]
+# The labels that each text column of a record should hold.
+KNOWN_LABELS = {"season": SEASONS, "holiday": list(FLAG_CODES), "workingday": list(FLAG_CODES), "weather": WEATHER_LABELS}
 # Named felt-temperature categories, in order of temperature.
 TEMP_CATEGORIES = ["Cold", "Mild", "Hot"]
 
@@ -80,3 +85,10 @@ def decoded_weather(code="weather_code") -> Column:
     for name, own in WEATHER_CODES.items():
         label = F.when(_col(code) == own, name).otherwise(label)
     return label
+
+
+def known_label(value, labels: list[str]) -> Column:
+    """The one of ``labels`` that equals ``value`` but for outer white space and the case of A to Z, else null."""
+    fold = lambda c: F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
+    found = fold(F.regexp_replace(_col(value), r"(?U)\A\s+|\s+\z", ""))
+    return F.coalesce(*(F.when(found == fold(F.lit(label)), label) for label in labels))

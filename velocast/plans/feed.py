@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.operators.joins import join_small
+from velocast.operators.normalize import coded_tables
+from velocast.operators.reports import yearly_monthly_summary
 from velocast.operators.upsert import feed_versions, merge_versions
+from velocast.operators.versions import current_readings
+from velocast.plans.sql_parts import with_current
 from velocast.session import fresh_dir
 from velocast.sources import feed as FD
-from velocast.sources.sinks import publish, read_published
+from velocast.sources.sinks import current_version, publish, read_published
 from velocast.sources.tables import demand_hours, feed_lines, stations
 
 
@@ -62,7 +67,7 @@ FEED_REJECT_COUNTS_SQL = "WITH " + _CLASSIFIED + """
 SELECT station_id, reason, count(*) AS lines FROM c WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 
-HOURS_UPSERT_SQL = "WITH " + _CLASSIFIED + """,
+_MERGED = _CLASSIFIED + """,
 both_versions AS (
   SELECT id, ts, season, holiday, workingday, weather, temp, temp_feel, humidity, windspeed, demand,
          station_id, zone_id, recorded_at, 0 AS src, NULL::BIGINT AS batch_id, NULL::INTEGER AS line_no
@@ -70,12 +75,16 @@ both_versions AS (
   UNION ALL
   SELECT v.id, v.ts, v.season, v.holiday, v.workingday, v.weather, v.temp, v.temp_feel, v.humidity,
          v.windspeed, v.demand, v.station_id, s.zone_id, v.received_at, 1, v.batch_id, v.line_no
-  FROM v LEFT JOIN stations s USING (station_id))
+  FROM v LEFT JOIN stations s USING (station_id)),
+merged AS (SELECT * FROM both_versions
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC, src DESC,
+                                      batch_id DESC NULLS LAST, line_no DESC NULLS LAST) = 1)
+"""
+
+HOURS_UPSERT_SQL = "WITH " + _MERGED + """
 SELECT id, ts, season, holiday, workingday, weather, temp, temp_feel, humidity, windspeed, demand,
        station_id, zone_id, recorded_at
-FROM both_versions
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC, src DESC,
-                           batch_id DESC NULLS LAST, line_no DESC NULLS LAST) = 1
+FROM merged
 """
 
 
@@ -111,3 +120,55 @@ def hours_upsert(spark, tables_dir, work_dir=None):
     hours_base = f"{work}/hours"
     publish(demand_hours(spark, tables_dir), hours_base)
     return upsert(spark, hours_base, feed_lines(spark, tables_dir), stations(spark, tables_dir), f"{work}/feed")
+
+
+def changes_by_month(before: DataFrame, after: DataFrame, fed: DataFrame) -> DataFrame:
+    """Readings and mean demand per year and month of ``ts`` before and after a merge.
+
+    ``before`` and ``after`` have one row per id; ``fed`` holds the merged-in versions. On equal times a
+    fed version wins, so a reading came from the feed if one of its fed versions has its ``recorded_at``.
+    Readings without ``ts`` are not counted.
+    """
+    keys = ["id", "recorded_at"]
+    marks = fed.select(*keys).distinct().withColumn("fed", F.lit(True))
+    old = before.select("ts", "demand", F.lit(False).alias("merged"), F.lit(False).alias("fed"))
+    new = join_small(after.select(*keys, "ts", "demand"), marks, on=keys).select(
+        "ts", "demand", F.lit(True).alias("merged"), F.coalesce("fed", F.lit(False)).alias("fed"))
+    merged = F.col("merged")
+    return old.unionByName(new).where("ts is not null").groupBy(
+        F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
+        F.count_if(~merged).alias("readings_before"), F.count_if(merged).alias("readings_after"),
+        F.count_if("fed").alias("from_feed"),
+        F.avg(F.when(~merged, F.col("demand"))).alias("average_demand_before"),
+        F.avg(F.when(merged, F.col("demand"))).alias("average_demand_after"))
+
+
+def feed_refresh_job(spark, tables_dir, out_dir=None):
+    """Merge the feed into the stored hourly table, refresh the stored monthly summary and report changes by month.
+
+    Below ``out_dir``: ``hours`` (whose versions before the merge stay), ``summary`` and ``feed`` (classified
+    lines, rejected ones with their reason). Each run starts from the stored hourly table if there is one, so
+    running again with the same feed changes nothing, also after a stop.
+    """
+    out = out_dir or fresh_dir(spark, "feed_refresh")
+    hours = f"{out}/hours"
+    if current_version(spark, hours) is None:
+        publish(current_readings(demand_hours(spark, tables_dir)), hours)
+    before = read_published(spark, hours)
+    valid, _ = ingest(spark, feed_lines(spark, tables_dir), f"{out}/feed")
+    fed = feed_versions(valid, stations(spark, tables_dir))
+    publish(merge_versions(before, fed), hours)
+    after = read_published(spark, hours)
+    publish(yearly_monthly_summary(coded_tables(after)), f"{out}/summary")
+    return changes_by_month(before, after, fed)
+
+
+FEED_REFRESH_SQL = with_current(_MERGED) + """,
+sides AS (SELECT ts, demand, false AS merged, 0 AS src FROM cur
+          UNION ALL SELECT ts, demand, true, src FROM merged)
+SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+       count(*) FILTER (NOT merged) AS readings_before, count(*) FILTER (merged) AS readings_after,
+       count(*) FILTER (src = 1) AS from_feed, avg(demand) FILTER (NOT merged) AS average_demand_before,
+       avg(demand) FILTER (merged) AS average_demand_after
+FROM sides WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

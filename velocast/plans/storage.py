@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velocast.functions.categories import KNOWN_LABELS, known_label
 from velocast.operators.relational import key_violations
 from velocast.operators.versions import current_readings
 from velocast.plans.feed import _CLASSIFIED, ingest
@@ -78,3 +80,32 @@ def drop_stored_columns(spark, tables_dir, columns: Sequence[str] = WEATHER_COLU
 
 
 DROP_STORED_COLUMNS_SQL = with_current() + "SELECT id, ts, season, holiday, workingday, demand FROM cur"
+
+
+def label_repair_job(spark, tables_dir, out_dir=None):
+    """Store the current readings with mended labels and return them.
+
+    Labels that differ from a known one only in case or outer white space become that label, all others
+    null. The stored values of the others are counted in ``<out_dir>/unknown_labels``, the mended table is
+    ``<out_dir>/readings``. Mending a mended table changes nothing.
+    """
+    out = out_dir or fresh_dir(spark, "label_repair")
+    publish(current_readings(demand_hours(spark, tables_dir)).select(*RECORD_COLUMNS), f"{out}/before")
+    before = read_published(spark, f"{out}/before")
+    mended = {name: known_label(name, labels) for name, labels in KNOWN_LABELS.items()}
+    unknown = F.array(*(F.struct(F.lit(name).alias("column_name"), F.when(label.isNull(), F.col(name)).alias("value"))
+                        for name, label in mended.items()))
+    publish(before.select(F.inline(unknown)).where("value is not null").groupBy("column_name", "value")
+            .agg(F.count("*").alias("readings")), f"{out}/unknown_labels")
+    publish(before.withColumns(mended), f"{out}/readings")
+    return read_published(spark, f"{out}/readings")
+
+
+def _known_label_sql(name: str) -> str:
+    folded = rf"translate(regexp_replace({name}, '^[\t-\r\x{{85}}\pZ]+|[\t-\r\x{{85}}\pZ]+$', '', 'g'), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    cases = " ".join(f"WHEN '{label.lower()}' THEN '{label}'" for label in KNOWN_LABELS[name])
+    return f"CASE {folded} {cases} END AS {name}"
+
+
+LABEL_REPAIR_SQL = with_current() + "SELECT " + ", ".join(
+    _known_label_sql(c) if c in KNOWN_LABELS else c for c in RECORD_COLUMNS) + " FROM cur"

@@ -42,6 +42,13 @@ LINE_COLUMNS = ["batch_id", "station_id", "file_name", "line_no", "received_at"]
 REJECT_REASONS = ["field_count", "bad_id", "bad_timestamp", "bad_number"]
 
 
+def first_uploads(received: DataFrame) -> DataFrame:
+    """``batch_id`` of the earliest upload of each file name, for ``file_name, batch_id, first_received``."""
+    uploads = received.groupBy("file_name", "batch_id").agg(F.min("first_received").alias("first_received"))
+    order = [F.col("first_received").asc(), F.col("batch_id").asc()]
+    return latest_per_key(uploads, ["file_name"], order).select("batch_id")
+
+
 def counted_uploads(feed: DataFrame) -> DataFrame:
     """Lines of the earliest upload of each file name; repeated uploads are dropped.
 
@@ -50,9 +57,8 @@ def counted_uploads(feed: DataFrame) -> DataFrame:
     winning batch ids then filter the lines through a semi join whose small
     side is broadcast only below a checked size.
     """
-    uploads = feed.groupBy("file_name", "batch_id").agg(F.min("received_at").alias("first_received"))
-    first = latest_per_key(uploads, ["file_name"], [F.col("first_received").asc(), F.col("batch_id").asc()])
-    return join_small(feed, first.select("batch_id"), on="batch_id", how="left_semi")
+    received = feed.select("file_name", "batch_id", F.col("received_at").alias("first_received"))
+    return join_small(feed, first_uploads(received), on="batch_id", how="left_semi")
 
 
 def _field(i: int) -> Column:

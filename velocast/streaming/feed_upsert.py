@@ -1,14 +1,12 @@
 """Continuous ingestion of feed uploads into the hourly table.
 
-The stream reads feed lines in arrival order. Each micro-batch, through
-``foreachBatch``:
+Each micro-batch, through ``foreachBatch``, logs three things: which uploads it
+held and when each was first received, the valid lines as new versions, and
+the rejected lines with their reason. It reads nothing that earlier batches wrote.
 
-1. registers the file names it sees for the first time, each with its
-   earliest upload in the batch; later uploads of a registered file name
-   are ignored, also across batches;
-2. classifies the lines of the registered uploads (see
-   ``velocast.sources.feed``) and writes rejected lines to the quarantine
-   and valid ones, as new versions, to the change log.
+Which upload of a file name counts, the earliest received, is decided when the
+table is read, so neither the order in which files arrive nor how they are cut into
+batches matters.
 
 Every write of batch ``b`` goes to a version folder of ``epoch=b`` that is
 read only once committed, and a replayed batch finds its epoch already
@@ -26,7 +24,6 @@ from pyspark.sql import types as T
 
 from velocast.operators.joins import join_small
 from velocast.operators.upsert import feed_versions, merge_versions
-from velocast.operators.versions import latest_per_key
 from velocast.sources import feed as FD
 from velocast.sources.sinks import current_version, exists, publish
 
@@ -38,7 +35,9 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("received_at", T.TimestampNTZType()),
 ])
-REGISTRY_SCHEMA = "file_name string, batch_id long, epoch long"
+UPLOAD_SCHEMA = "file_name string, batch_id long, first_received timestamp_ntz"
+# Files of a micro-batch, so that each writes files of a useful size.
+FILES_PER_BATCH = 1000
 
 
 def _epoch_dir(base: str, epoch: int) -> str:
@@ -66,33 +65,29 @@ def read_epochs(spark: SparkSession, base: str, schema) -> DataFrame:
 
 
 class FeedUpsert:
-    """foreachBatch handler that registers uploads and logs changes and rejects."""
+    """foreachBatch handler that logs the uploads, changes and rejects of a batch."""
 
     def __init__(self, out_dir: str, stations: DataFrame):
         self.out_dir = out_dir
         self.stations = stations
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        reg_base = f"{self.out_dir}/registry"
-        if current_version(spark, _epoch_dir(reg_base, epoch)) is not None:
+        uploads = _epoch_dir(f"{self.out_dir}/uploads", epoch)
+        if current_version(batch.sparkSession, uploads) is not None:
             return
-        known = read_epochs(spark, reg_base, REGISTRY_SCHEMA).where(F.col("epoch") < epoch)
-        uploads = batch.groupBy("file_name", "batch_id").agg(F.min("received_at").alias("first_received"))
-        fresh = uploads.join(known.select("file_name"), "file_name", "left_anti")
-        winners = latest_per_key(fresh, ["file_name"], [F.col("first_received").asc(), F.col("batch_id").asc()])
-        new_reg = winners.select("file_name", "batch_id", F.lit(epoch).cast("long").alias("epoch"))
-        registered = known.select("file_name", "batch_id").unionByName(new_reg.select("file_name", "batch_id"))
-        lines = join_small(batch, registered, on=["file_name", "batch_id"], how="left_semi")
-        classified = FD.classify_lines(lines)
-        changes = feed_versions(FD.valid_readings(classified), self.stations)
-        publish(FD.rejected_lines(classified), _epoch_dir(f"{self.out_dir}/quarantine", epoch))
-        publish(changes, _epoch_dir(f"{self.out_dir}/changes", epoch))
-        publish(new_reg, _epoch_dir(reg_base, epoch))
+        batch = batch.persist()
+        try:
+            classified = FD.classify_lines(batch)
+            publish(FD.rejected_lines(classified), _epoch_dir(f"{self.out_dir}/quarantine", epoch))
+            publish(feed_versions(FD.valid_readings(classified), self.stations),
+                    _epoch_dir(f"{self.out_dir}/changes", epoch))
+            publish(batch.groupBy("file_name", "batch_id").agg(F.min("received_at").alias("first_received")), uploads)
+        finally:
+            batch.unpersist()
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, stations: DataFrame, out_dir: str,
-                      files_per_batch: int = 1, available_now: bool = True):
+                      files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
     src = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     return (
@@ -103,6 +98,9 @@ def start_feed_stream(spark: SparkSession, source_dir: str, stations: DataFrame,
     )
 
 
+REJECT_SCHEMA = (
+    "batch_id long, line_no int, reason string, station_id long, file_name string, received_at timestamp_ntz, line string"
+)
 CHANGE_SCHEMA = (
     "id long, ts timestamp_ntz, season string, holiday string, workingday string, weather string, "
     "temp double, temp_feel double, humidity double, windspeed double, demand double, station_id long, "
@@ -110,13 +108,25 @@ CHANGE_SCHEMA = (
 )
 
 
+def counted_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Logged lines of the earliest upload of each file name among all committed batches."""
+    uploads = read_epochs(spark, f"{out_dir}/uploads", UPLOAD_SCHEMA)
+    return join_small(lines, FD.first_uploads(uploads), on="batch_id", how="left_semi")
+
+
 def current_table(spark: SparkSession, start: DataFrame, out_dir: str) -> DataFrame:
-    """The hourly table now: the starting table merged with every committed change."""
-    return merge_versions(start, read_epochs(spark, f"{out_dir}/changes", CHANGE_SCHEMA))
+    """The hourly table now: the starting table merged with every committed change that counts."""
+    changes = read_epochs(spark, f"{out_dir}/changes", CHANGE_SCHEMA)
+    return merge_versions(start, counted_lines(spark, changes, out_dir))
+
+
+def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected lines of the uploads that count, with their reason."""
+    return counted_lines(spark, read_epochs(spark, f"{out_dir}/quarantine", REJECT_SCHEMA), out_dir)
 
 
 def run_feed_upsert(spark: SparkSession, source_dir: str, start: DataFrame, stations: DataFrame,
-                    out_dir: str, files_per_batch: int = 1) -> DataFrame:
+                    out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream every available upload into the table and return the table after the stream."""
     start_feed_stream(spark, source_dir, stations, out_dir, files_per_batch).awaitTermination()
     return current_table(spark, start, out_dir)

@@ -35,7 +35,7 @@ def is_late(ts: str = "ts", recorded_at: str = "recorded_at") -> Column:
 VERSION_COLUMNS = ["id", "zone_id", "ts", "demand", "recorded_at"]
 
 
-def start_streams(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1,
+def start_streams(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1000,
                   available_now: bool = True):
     """Start the on-time and late version streams; returns the two streaming queries."""
     src = (
@@ -78,7 +78,7 @@ def hourly_zone_demand(versions: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_zone_demand(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_hourly_zone_demand(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream everything available from ``source_dir`` and return the hourly zone result."""
     for q in start_streams(spark, source_dir, out_dir, files_per_batch):
         q.awaitTermination()
