@@ -14,14 +14,20 @@ from velocast.llm.storage import stored, table
 
 # A document stays if its language explains at least this share of its letter n-grams.
 MIN_LANGUAGE_SCORE = 0.2
+# With fewer n-grams, a name or a number alone can hide a known language, so the document stays.
+JUDGED_GRAMS = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no learned language explains."""
+    """Drop documents without letters and those that no learned language explains.
+
+    Texts with letters but fewer than ``JUDGED_GRAMS`` n-grams stay, as they are too short to judge.
+    """
     model = language_id.fit(docs.where(~language_id.held_out()))
-    known = language_id.identify(docs, model).where(
-        (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi")
+    known = language_id.identify(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc_id")
+    short = F.octet_length("text") < JUDGED_GRAMS + language_id.GRAM_BYTES - 1
+    known = known.union(docs.where(short).select("doc_id"))
+    return docs.where(F.col("text").rlike(r"\p{L}")).join(known, "doc_id", "left_semi")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

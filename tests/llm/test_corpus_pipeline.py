@@ -1,7 +1,29 @@
-"""The whole pipeline on the smallest sample."""
+"""The whole pipeline on the smallest sample, and its stages on made-up documents."""
+
+import numpy as np
 
 import corpus_pipeline
 
+# Made-up texts that teach two languages.
+TAUGHT = [(i, f"{text} {i} " * 20, lang) for i, (text, lang) in enumerate(
+    [("the house and the garden", "en"), ("das Haus und der Garten", "de")] * 10)]
+
+
+def corpus(spark, texts):
+    """The taught documents, and ``texts`` with ids from 100 on."""
+    return spark.createDataFrame(TAUGHT + [(100 + i, t, None) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+
+
+def kept_ids(docs):
+    return sorted(r.doc_id for r in docs.collect() if r.doc_id >= 100)
+
+
+def test_short_texts_are_not_judged_by_language(spark):
+    noise = "".join(map(chr, np.random.default_rng(0).integers(97, 123, 900)))
+    docs = corpus(spark, ["Re.", "A.", "A.\nRights.", "...", "", None, "12 34", noise, "the garden and the house " * 20])
+    assert kept_ids(corpus_pipeline.keep_known_languages(spark, docs, "")) == [100, 101, 102, 108]
+
 
 def test_stages_keep_columns_and_pack_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
