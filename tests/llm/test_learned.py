@@ -25,6 +25,15 @@ def test_odd_texts_have_a_language_result(spark):
     assert {r.lang_pred for r in language_id.identify(taught, nothing).collect()} == {"und"}
 
 
+def test_any_number_of_languages_is_told_apart(spark):
+    draw = np.random.default_rng(6)  # 130 made-up languages with ten words each
+    words = [["".join(map(chr, w)) for w in draw.integers(97, 123, (10, 7))] for _ in range(130)]
+    rows = [(k, " ".join(draw.choice(own, 40)), f"language {k}") for k, own in enumerate(words)]
+    taught = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(taught, language_id.fit(taught)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == [r[2] for r in rows]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality.document_quality(spark, sf001)
     rows = found.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").toPandas()

@@ -45,15 +45,18 @@ def slots(found: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """The shared table: ``masks[slot]`` has bit ``k`` set if a filter of ``languages[k]`` has the slot."""
+    """The shared table, in layers of 64 languages.
+
+    ``masks[k // 64, slot]`` has bit ``k % 64`` set if the filter of ``languages[k]`` has the slot.
+    """
 
     languages: list[str]
     masks: np.ndarray
 
     def chance(self) -> np.ndarray:
         """How often each language's filter holds an n-gram that was never added."""
-        bits = np.arange(len(self.languages), dtype=np.uint64)
-        return np.array([(self.masks >> b & np.uint64(1)).mean() for b in bits]) ** HASHES
+        return np.array([np.count_nonzero(self.masks[k // 64] & np.uint64(1 << k % 64)) / self.masks.shape[1]
+                         for k in range(len(self.languages))]) ** HASHES
 
     def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float]:
         """Language and share of the text's n-grams that it explains, from 0 to 1."""
@@ -62,9 +65,10 @@ class LanguageFilters:
         found = grams(text)
         hits = np.zeros(len(self.languages))
         for i in range(0, len(found), 1 << 16):
-            held = np.bitwise_and.reduce([self.masks[s] for s in slots(found[i:i + (1 << 16)])])
+            places = slots(found[i:i + (1 << 16)])
+            held = [np.bitwise_and.reduce([layer[s] for s in places]) for layer in self.masks]
             for k in range(len(hits)):
-                hits[k] += np.count_nonzero(held & np.uint64(1 << k))
+                hits[k] += np.count_nonzero(held[k // 64] & np.uint64(1 << k % 64))
         share = np.clip((hits / max(1, len(found)) - chance) / (1 - chance + 1e-12), 0, 1)
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])
@@ -73,18 +77,18 @@ class LanguageFilters:
 def fit(texts: DataFrame) -> LanguageFilters:
     """Learn from ``doc_id, text, lang``; rows with a null text or language teach nothing.
 
-    At most 64 languages are told apart, the most frequent ones. Languages are in the order of
-    their frequency, so ties go to the more frequent one. An empty table gives filters that know no language.
+    Languages are in the order of their frequency, so ties go to the more frequent one.
+    An empty table gives filters that know no language.
     """
     known = texts.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in counts]
     if not languages:
-        return LanguageFilters([], np.zeros(1 << SLOT_BITS, dtype=np.uint64))
+        return LanguageFilters([], np.zeros((0, 1 << SLOT_BITS), dtype=np.uint64))
     number = {name: k for k, name in enumerate(languages)}
     chosen = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, TRAINING_TEXTS / r["count"]))))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(F.col("lang").isin(languages) & (draw < chosen[F.col("lang")]))
+    sample = known.where(draw < chosen[F.col("lang")])
 
     def count(batches):
         for batch in batches:
@@ -103,15 +107,17 @@ def fit(texts: DataFrame) -> LanguageFilters:
 
     def place(batches):
         for batch in batches:
-            bit = np.uint64(1) << batch.column("language").to_numpy().astype(np.uint64)
+            language = batch.column("language").to_numpy()
+            bit = np.uint64(1) << (language % 64).astype(np.uint64)
             for at in slots(batch.column("gram").to_numpy().view(np.uint64)):
-                yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(bit.view(np.int64))], names=["slot", "mask"])
-
-    # One row at most for each of the table's slots.
-    rows = (map_batches(frequent.select("language", "gram"), place, "slot int, mask long")
-            .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas())
-    masks = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-    masks[rows["slot"].to_numpy()] = rows["mask"].to_numpy().astype(np.int64).view(np.uint64)
+                yield pa.record_batch([pa.array(language // 64), pa.array(at.astype(np.int32)), pa.array(bit.view(np.int64))],
+                                      names=["layer", "slot", "mask"])
+
+    # One row at most for each of the table's slots in each layer.
+    rows = (map_batches(frequent.select("language", "gram"), place, "layer int, slot int, mask long")
+            .groupBy("layer", "slot").agg(F.bit_or("mask").alias("mask")).toPandas())
+    masks = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), dtype=np.uint64)
+    masks[rows["layer"].to_numpy(), rows["slot"].to_numpy()] = rows["mask"].to_numpy().astype(np.int64).view(np.uint64)
     return LanguageFilters(languages, masks)
 
 
