@@ -79,7 +79,7 @@ def without_later_runs(texts, min_words):
     for d, own in enumerate(lines):
         for i in range(len(own or [])):
             for j in range(i + 1, len(own) + 1):
-                if sum(line.count(" ") + 1 for line in own[i:j]) >= min_words:
+                if sum(len(line.split()) for line in own[i:j]) >= min_words:
                     runs.append((d, i, j))
                     first.setdefault(tuple(own[i:j]), (d, i))
     gone = {(d, k) for d, i, j in runs if first[tuple(lines[d][i:j])] < (d, i) for k in range(i, j)}
@@ -89,9 +89,10 @@ def without_later_runs(texts, min_words):
 
 def test_later_copies_of_line_runs_go(spark):
     draw = np.random.default_rng(5)
-    letters = ["a", "b b", "c c c", "d", ""]
-    texts = ["\n".join(letters[k] for k in draw.integers(0, 5, draw.integers(1, 12))) for _ in range(40)]
-    texts += [None, "", "a\n" * 30, texts[0], "long " * 20]
+    letters = ["a", "b b", "c\tc\tc", "   d", "", "  "]
+    texts = ["\n".join(letters[k] for k in draw.integers(0, 6, draw.integers(1, 12))) for _ in range(40)]
+    texts += [None, "", "a\n" * 30, texts[0], "long " * 20, "tab\t" * 20, "tab\t" * 20, "\n" * 20, "x y z" + "\n" * 9 + "x y z"]
+    texts += ["w" + " " * 12 + "w", "w" + " " * 12 + "w", texts[-1], "e\u00a0f\u3000g h i j", "e\u00a0f\u3000g h i j"]
     found = line_dedup.remove_repeated_runs(documents(spark, texts), min_words=6)
     assert found.columns == ["doc_id", "text", "lang", "component_id", "row", "removed_lines"]
     assert [r.text for r in found.orderBy("doc_id").collect()] == without_later_runs(texts, 6)

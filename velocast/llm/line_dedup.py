@@ -25,23 +25,24 @@ MIN_WORDS = 50
 
 def line_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
     """A row for each line: ``doc_id, line``, its 128-bit identity, and how many lines from it (``ahead``)
-    and up to it (``behind``) make ``min_words`` words; null where the document has too few. A line
-    has one word at least, so these counts never exceed ``min_words``."""
+    and up to it (``behind``) make ``min_words`` words; null where the document has too few. Blank lines
+    have no words but count as lines."""
     lines = documents.where("doc_id is not null and text is not null").select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1
+    words = F.regexp_count("content", F.lit(r"[^\s\p{Z}]+"))
     lines = lines.select("doc_id", "line", F.xxhash64("content").alias("one"),
                          F.xxhash64(F.lit(1), "content").alias("two"), words.cast("long").alias("words"))
     document = Window.partitionBy("doc_id")
     lines = lines.withColumn("stop", F.sum("words").over(document.orderBy("line"))).withColumn(
         "start", F.col("stop") - F.col("words"))
+    # The frames may begin or end with blank lines around the line itself, so the outermost line counts, not the row's order.
     onward = document.orderBy("start").rangeBetween(0, min_words - 1)
     back = document.orderBy("stop").rangeBetween(1 - min_words, 0)
     enough = lambda stop, start: stop - start >= min_words
     return lines.select(
         "doc_id", "line", "one", "two",
-        F.when(enough(F.last("stop").over(onward), F.col("start")), F.last("line").over(onward) - F.col("line") + 1).alias("ahead"),
-        F.when(enough(F.col("stop"), F.first("start").over(back)), F.col("line") - F.first("line").over(back) + 1).alias("behind"))
+        F.when(enough(F.max("stop").over(onward), F.col("start")), F.max("line").over(onward) - F.col("line") + 1).alias("ahead"),
+        F.when(enough(F.col("stop"), F.min("start").over(back)), F.col("line") - F.min("line").over(back) + 1).alias("behind"))
 
 
 def named(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,8 +59,9 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .union(level.where("behind is not null").select("doc_id", F.col("line") - F.col("behind") + 1, "behind"))
         .distinct(), "line_runs")
     level = level.select("doc_id", "line", "name")
+    longest = runs.agg(F.max("lines")).first()[0] or 1
     found, length = None, 1
-    while length <= min_words:
+    while length <= longest:
         head = level.withColumnRenamed("name", "head")
         tail = level.select("doc_id", (F.col("line")).alias("tail_line"), F.col("name").alias("tail"))
         asked = (runs.where(F.col("lines").between(length, 2 * length - 1)).join(head, ["doc_id", "line"])
@@ -79,7 +81,7 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def remove_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete later copies of repeated line runs from ``text``; all other columns pass through.
 
-    Of each run of whole lines with at least ``min_words`` words (parts between spaces) that occurs more than once
+    Of each run of whole lines with at least ``min_words`` words (parts between white space) that occurs more than once
     in the corpus, the copy with the smallest ``doc_id``, and there the first, stays. Adds ``removed_lines`` as a
     last column. Null texts and texts without such a run are unchanged; a text that is all copies becomes empty.
     ``doc_id`` must be unique; rows without one are unchanged.
