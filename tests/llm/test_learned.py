@@ -46,6 +46,14 @@ def test_odd_texts_have_a_quality_score(spark):
     assert len(rows) == len(ODD_TEXTS) and rows.score.between(0, 1).all()
 
 
+def test_texts_score_alike_without_both_labels(spark):
+    texts = documents(spark, ODD_TEXTS)
+    for label in ("null", "0", "1"):
+        model = quality.fit(texts.selectExpr("doc_id", "text", f"cast({label} as int) as quality"))
+        assert {r.score for r in quality.score(texts, model).collect()} == {0.5}
+    assert quality.THRESHOLD <= 0.5
+
+
 def test_attention_gradient_matches_differences():
     draw = np.random.default_rng(0)
     model, rows = quality.AttentionModel(5), draw.normal(size=(9, 5))

@@ -110,7 +110,7 @@ def fit(texts: DataFrame) -> AttentionModel:
     """Learn from ``doc_id, text, quality`` with labels 0 and 1; rows with a null label teach nothing.
 
     The passages' features of a bounded sample of documents are gathered where the
-    job runs. Without any label the model is untrained and scores all texts alike.
+    job runs. Unless both labels occur there is nothing to learn, and all texts score 0.5.
     """
     known = texts.select("doc_id", "text", "quality").where("quality in (0, 1)")
     share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
@@ -127,7 +127,9 @@ def fit(texts: DataFrame) -> AttentionModel:
                        "quality int, doc_id long, passages binary").toPandas().sort_values("doc_id")
     width = passage_features("").shape[1]
     model = AttentionModel(width)
-    if len(rows):
+    if rows["quality"].nunique() < 2:
+        model.p["c"][:] = 0
+    else:
         bags = [np.frombuffer(b, np.float32).reshape(-1, width) for b in rows["passages"]]
         model.train(bags, rows["quality"].to_numpy(dtype=float))
     return model
