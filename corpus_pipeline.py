@@ -2,11 +2,12 @@
 
 Every stage takes the documents that the stage before it kept and returns
 documents with the same columns; the last one returns packed token pieces.
+From the first stage on, every document has an id of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.llm import language_id, line_dedup, packing, quality, simhash
@@ -18,16 +19,26 @@ MIN_LANGUAGE_SCORE = 0.2
 JUDGED_GRAMS = 200
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that repeat both id and text; another text with the same id gets a negative id made of both."""
+    made = F.xxhash64("doc_id", "text").bitwiseOR(F.lit(-2**63))
+    before = F.lag("made").over(Window.partitionBy("doc_id").orderBy("made"))
+    rows = docs.withColumn("made", made).withColumn("before", before).where("before is null or before <> made")
+    own = F.when(F.col("before").isNull(), F.col("doc_id")).otherwise(F.col("made"))
+    return rows.withColumn("doc_id", own).select(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that no learned language explains.
 
     Texts with letters but fewer than ``JUDGED_GRAMS`` n-grams stay, as they are too short to judge.
+    Repeated rows are reduced to one.
     """
     model = language_id.fit(docs.where(~language_id.held_out()))
-    known = language_id.identify(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc_id")
     short = F.octet_length("text") < JUDGED_GRAMS + language_id.GRAM_BYTES - 1
-    known = known.union(docs.where(short).select("doc_id"))
-    return docs.where(F.col("text").rlike(r"\p{L}")).join(known, "doc_id", "left_semi")
+    known = language_id.identify(docs.where(F.col("text").rlike(r"\p{L}")), model, docs.columns).where(
+        short | (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return with_own_ids(known.select(*docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

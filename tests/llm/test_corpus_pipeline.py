@@ -1,6 +1,7 @@
 """The whole pipeline on the smallest sample, and its stages on made-up documents."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -25,6 +26,14 @@ def test_short_texts_are_not_judged_by_language(spark):
     assert kept_ids(corpus_pipeline.keep_known_languages(spark, docs, "")) == [100, 101, 102, 108]
 
 
+def test_repeated_rows_are_packed_once(spark):
+    docs = corpus(spark, ["the house " * 30, "the garden and the house " * 20])
+    again = docs.where("doc_id = 100").withColumn("text", F.lit("das Haus und der Garten im Haus " * 9))
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(docs).union(again), "")
+    rows = corpus_pipeline.keep_one_of_near_duplicates(spark, kept, "").where("doc_id < 0 or doc_id >= 100").collect()
+    assert len({r.doc_id for r in rows}) == len(rows) == len({r.text for r in rows}) == 3
+
+
 def test_stages_keep_columns_and_pack_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     packed = corpus_pipeline.run(spark, sf0001).toPandas()

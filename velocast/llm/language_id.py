@@ -9,6 +9,7 @@ hits that each filter gives by chance, and the language with most remains.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,8 +122,8 @@ def fit(texts: DataFrame) -> LanguageFilters:
     return LanguageFilters(languages, masks)
 
 
-def identify(documents: DataFrame, model: LanguageFilters) -> DataFrame:
-    """Language of every whole text: ``doc_id, lang_pred, score``.
+def identify(documents: DataFrame, model: LanguageFilters, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Language of every whole text: the columns ``kept``, then ``lang_pred, score``.
 
     A text that is null or has no letter is ``und`` with score 0. The score is
     the share of the text's n-grams that the language explains. Other columns are ignored.
@@ -133,11 +134,12 @@ def identify(documents: DataFrame, model: LanguageFilters) -> DataFrame:
         filters, chance = sent.value
         for batch in batches:
             for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                found = [filters.predict(text, chance) for text in part.column(1).to_pylist()]
-                yield pa.record_batch([part.column(0), pa.array([x[0] for x in found], pa.string()),
-                                       pa.array([x[1] for x in found], pa.float64())], names=["doc_id", "lang_pred", "score"])
+                found = [filters.predict(text, chance) for text in part.column("text").to_pylist()]
+                yield pa.record_batch([*(part.column(name) for name in kept), pa.array([x[0] for x in found], pa.string()),
+                                       pa.array([x[1] for x in found], pa.float64())], names=[*kept, "lang_pred", "score"])
 
-    return map_batches(documents.select("doc_id", "text"), run, "doc_id long, lang_pred string, score double")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*kept).schema)
+    return map_batches(documents.select(*dict.fromkeys([*kept, "text"])), run, f"{schema}, lang_pred string, score double")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
