@@ -20,10 +20,14 @@ JUDGED_GRAMS = 200
 
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
-    """Keep one of the rows that repeat both id and text; another text with the same id gets a negative id made of both."""
+    """Keep one of the rows that repeat both id and text.
+
+    A text without an id, or with the id of another text, gets a negative id made of its id and text.
+    """
     made = F.xxhash64("doc_id", "text").bitwiseOR(F.lit(-2**63))
     before = F.lag("made").over(Window.partitionBy("doc_id").orderBy("made"))
-    rows = docs.withColumn("made", made).withColumn("before", before).where("before is null or before <> made")
+    rows = docs.withColumn("made", made).withColumn("doc_id", F.coalesce("doc_id", "made"))
+    rows = rows.withColumn("before", before).where("before is null or before <> made")
     own = F.when(F.col("before").isNull(), F.col("doc_id")).otherwise(F.col("made"))
     return rows.withColumn("doc_id", own).select(*docs.columns)
 

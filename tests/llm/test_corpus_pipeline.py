@@ -34,6 +34,13 @@ def test_repeated_rows_are_packed_once(spark):
     assert len({r.doc_id for r in rows}) == len(rows) == len({r.text for r in rows}) == 3
 
 
+def test_documents_without_an_id_stay(spark):
+    docs = corpus(spark, []).withColumn("doc_id", F.when(F.col("doc_id") > 1, F.col("doc_id")))
+    rows = corpus_pipeline.keep_known_languages(spark, docs.union(docs), "").collect()
+    assert len({r.doc_id for r in rows}) == len(rows) == len(TAUGHT)
+    assert sum(r.doc_id < 0 for r in rows) == 2
+
+
 def test_stages_keep_columns_and_pack_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     packed = corpus_pipeline.run(spark, sf0001).toPandas()
