@@ -50,9 +50,24 @@ def test_hours_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_outliers_do_not_coarsen_clusters(spark):
+    draw = np.random.default_rng(8)
+    for far in ([999999.0], [-1e9, 999999.0, 1e12]):
+        values = np.sort(np.concatenate([draw.normal([20, 50, 90], 4, (700, 3)).ravel(), far]))
+        rows = spark.createDataFrame([(float(v),) for v in values], "v double")
+        k = 3 + len(far)
+        # The outliers are clusters of their own, so the others are clustered among themselves.
+        near = np.sort(values[np.abs(values) < 1000])
+        exact, _ = models._optimal_1d(np.ones(len(near)), near, near**2, 3)
+        found = {r.k: r.wcss for r in models.kmeans_elbow(rows, "v").collect()}
+        assert all(exact[i] * 0.999 <= found[i + 1 + len(far)] <= exact[i] * 1.02 for i in range(3))
+        got = models.value_clusters(rows, "v", k).toPandas()
+        assert got.groupby("cluster").v.agg(lambda v: ((v - v.mean()) ** 2).sum()).sum() <= exact[2] * 1.02
+
+
 def test_elbow_is_near_the_optimum_for_many_distinct_values(spark):
     for n in (3000, 7000):
         values = np.sort(np.random.default_rng(n).normal(size=n))
         found = {r.k: r.wcss for r in models.kmeans_elbow(spark.createDataFrame([(float(v),) for v in values], "v double"), "v").collect()}
-        exact = models._optimal_1d(np.ones(n), values, values**2, 3)
+        exact, _ = models._optimal_1d(np.ones(n), values, values**2, 3)
         assert all(exact[k - 1] * 0.999 <= found[k] <= exact[k - 1] * 1.02 for k in (1, 2, 3))
