@@ -1,19 +1,16 @@
 """Exact-size seeded samples and splits without a global sort.
 
 Rows are ordered by a seeded 64-bit hash of their unique key (ties broken
-by the key), and the first ``k`` rows in that order are chosen. To find
-them without sorting the table in one partition:
-
-1. the top bits of the hash put every row in one of ``2**BUCKET_BITS``
-   order-preserving buckets, and a grouped count gives each bucket's size
-   (a small aggregate of at most ``2**BUCKET_BITS`` rows);
-2. the bucket where the running count crosses ``k`` is the cut bucket;
-3. buckets below it are taken whole, buckets above it not at all, and only
-   the rows of the cut bucket (about n / 2**BUCKET_BITS of them) are ranked.
+by the key), and the first ``k`` rows in that order are chosen. The last of them is found
+without sorting the table: a histogram of the hashes' leading bits shows which part of
+their range holds it, the next one divides that part, and so on until the part has few
+rows. Every pass reads the keys only and returns ``2**STEP_BITS`` counts at most.
+Rows up to that one are then chosen by a plain comparison.
 
 The hash depends only on the seed and the key, so the chosen rows do not
 depend on how the input is split into files or partitions, no key is
-favoured, and different seeds give independent draws.
+favoured, and different seeds give independent draws. The input is read
+several times: give a stored table, not a plan that is costly to compute.
 """
 
 from __future__ import annotations
@@ -21,70 +18,54 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 20
-_H, _B, _R = "__hash", "__bucket", "__rank"
-
-
-def with_hash(df: DataFrame, key: str, seed: int) -> DataFrame:
-    h = F.xxhash64(F.lit(int(seed)).cast("long"), F.col(key))
-    return df.withColumn(_H, h).withColumn(_B, F.shiftright(F.col(_H), 64 - BUCKET_BITS))
-
-
-def _cut(hist: list[tuple[int, int]], k: int) -> tuple[int | None, int]:
-    """Cut bucket and how many of its rows are taken."""
-    taken = 0
-    for bucket, count in sorted(hist):
-        if taken + count >= k:
-            return bucket, k - taken
-        taken += count
-    return None, 0
+STEP_BITS = 10
+# A part of the hashes' range with so few rows is read as it is.
+FEW_ROWS = 1000
 
 
-def flag_first_k(df: DataFrame, key: str, seed: int, size: Callable[[int], int], flag: str) -> DataFrame:
-    """Add boolean ``flag``: true on the first ``size(n)`` rows in seeded hash order.
+def first_k(df: DataFrame, key: str, seed: int, size: Callable[[int], int]) -> Column:
+    """Whether a row is among the first ``size(n)`` of all ``n`` rows in seeded hash order.
 
-    ``key`` must be unique. ``size`` maps the row count n to the number of
-    rows to flag.
+    ``key`` must be unique.
     """
-    hashed = with_hash(df, key, seed)
-    hist = [(r[0], r[1]) for r in hashed.groupBy(_B).count().collect()]
-    n = sum(c for _, c in hist)
-    k = int(size(n))
-    if k <= 0:
-        return hashed.withColumn(flag, F.lit(False)).drop(_H, _B)
-    if k >= n:
-        return hashed.withColumn(flag, F.lit(True)).drop(_H, _B)
-    cut, r = _cut(hist, k)
-    rest = hashed.where(F.col(_B) != cut).withColumn(flag, F.col(_B) < cut)
-    w = Window.partitionBy(_B).orderBy(F.col(_H), F.col(key))
-    edge = (
-        hashed.where(F.col(_B) == cut)
-        .withColumn(_R, F.row_number().over(w))
-        .withColumn(flag, F.col(_R) <= r)
-        .drop(_R)
-    )
-    return rest.unionByName(edge).drop(_H, _B)
+    place = F.xxhash64(F.lit(int(seed)).cast("long"), F.col(key))
+    left = df.count()
+    k = int(size(left))
+    if k <= 0 or k >= left:
+        return F.lit(k > 0)
+    # Without its sign, a hash has the order of its bits.
+    rows, bits = df.select(place.alias("place"), place.bitwiseXOR(F.lit(-2**63)).alias("bits"), key), 64
+    while left > FEW_ROWS and bits:
+        step = min(STEP_BITS, bits)
+        bits -= step
+        part = F.shiftrightunsigned("bits", bits).bitwiseAND((1 << step) - 1)
+        counts = dict(rows.groupBy(part.alias("part")).count().collect())
+        for own in sorted(counts):
+            if k <= counts[own]:
+                break
+            k -= counts[own]
+        left = counts[own]
+        rows = rows.where(part == own)
+    last = rows.orderBy("place", key).offset(k - 1).first()
+    return (place < last["place"]) | ((place == last["place"]) & (F.col(key) <= F.lit(last[key])))
 
 
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.5, seed: int = 0) -> DataFrame:
     """Exactly floor(fraction * n) rows, without replacement, chosen by seeded hash."""
-    flagged = flag_first_k(df, key, seed, lambda n: math.floor(fraction * n), "__take")
-    return flagged.where("__take").drop("__take")
+    return df.where(first_k(df, key, seed, lambda n: math.floor(fraction * n)))
 
 
 def half_sample(df: DataFrame, key: str = "id", seed: int = 0) -> DataFrame:
     """Exactly floor(n / 2) rows (integer division, as the backups do)."""
-    flagged = flag_first_k(df, key, seed, lambda n: n // 2, "__take")
-    return flagged.where("__take").drop("__take")
+    return df.where(first_k(df, key, seed, lambda n: n // 2))
 
 
 def train_test_split(df: DataFrame, key: str = "id", test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """Add ``split``: exactly ceil(test_size * n) rows 'test' (double product), the rest 'train'."""
-    flagged = flag_first_k(df, key, seed, lambda n: math.ceil(test_size * n), "__test")
-    return flagged.withColumn("split", F.when(F.col("__test"), "test").otherwise("train")).drop("__test")
+    return df.withColumn("split", F.when(first_k(df, key, seed, lambda n: math.ceil(test_size * n)), "test").otherwise("train"))
 
 
 def sampled_backups(df: DataFrame, key: str, column_sets: list[list[str]], seed: int = 0) -> list[DataFrame]:

@@ -13,6 +13,7 @@ from velocast.operators.sampling import train_test_split
 from velocast.operators.versions import current_readings
 from velocast.plans.sql_parts import YEAR_2017, with_current
 from velocast.plans.tables import _COMPLETE
+from velocast.session import stored
 from velocast.sources.tables import RECORD_COLUMNS, demand_hours
 
 
@@ -80,11 +81,15 @@ def year_clean(spark: SparkSession, tables_dir: str, year: int = 2017) -> DataFr
 
 def model_train_test_split(spark, tables_dir, year=2017, seed=42):
     """Seeded 70/30 split of one year's cleaned readings: id and 'train' or 'test'."""
-    return train_test_split(year_clean(spark, tables_dir, year).select("id"), "id", 0.3, seed)
+    return train_test_split(stored(year_clean(spark, tables_dir, year).select("id"), "clean_ids"), "id", 0.3, seed)
 
 
 def scaled_features(clean_all: DataFrame, year: int = 2017, seed: int = 42) -> DataFrame:
-    """Split rows of the year with standardised measures and label codes, plus raw demand."""
+    """Split rows of the year with standardised measures and label codes, plus raw demand.
+
+    The columns needed are stored once, as the split, the scaling and the codes all read them.
+    """
+    clean_all = stored(clean_all.select("id", "ts", "season", "weather", *Fe.FEATURE_MEASURES, "demand"), "clean_features")
     rows = filter_year(clean_all, year)
     split = train_test_split(rows, "id", 0.3, seed)
     scaled = Fe.standard_scale(split, Fe.FEATURE_MEASURES, F.col("split") == "train")
@@ -102,7 +107,7 @@ def train_scaled_features(spark, tables_dir, year=2017, seed=42):
 
 def season_one_hot(spark, tables_dir, year=2017):
     """One-hot integer vector of the season label of each cleaned reading of the year."""
-    rows = year_clean(spark, tables_dir, year).select("id", "season")
+    rows = stored(year_clean(spark, tables_dir, year).select("id", "season"), "clean_seasons")
     return Fe.one_hot(rows, "season", "season_vector").select("id", "season", "season_vector")
 
 

@@ -28,7 +28,7 @@ from velocast.operators.sampling import sampled_backups
 from velocast.operators.timeseries import chronological_split, forecast_error, resample_weekly, walk_forward_forecast
 from velocast.operators.versions import current_readings
 from velocast.plans.sql_parts import HUMIDITY_CATEGORY, MONTH_NUMBER, TEMP_CATEGORY, WEEK_NUMBER, with_current
-from velocast.session import cut_lineage, fresh_dir, job_dir
+from velocast.session import cut_lineage, fresh_dir, job_dir, stored
 from velocast.sources.sinks import publish, read_published
 from velocast.sources.tables import HOURS_SCHEMA, demand_hours
 
@@ -44,7 +44,7 @@ BACKUP_COLUMNS = [
 def build_keyed(current: DataFrame, out_dir: str, seed: int = 0) -> dict[str, DataFrame]:
     """Write the two sampled backups and the four keyed tables; return the written tables."""
     spark = current.sparkSession
-    cur = cut_lineage(current)
+    cur = stored(current, "current_readings")
     for i, backup in enumerate(sampled_backups(cur, "id", BACKUP_COLUMNS, seed)):
         publish(backup, f"{out_dir}/backup_{i + 1}")
     tables = keyed_tables(cur)
@@ -67,7 +67,7 @@ def build_coded(hours: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Back up the input, then write the temperature, weather, time, lookup and fact tables."""
     spark = hours.sparkSession
     publish(hours, f"{out_dir}/backup")
-    cur = cut_lineage(current_readings(read_published(spark, f"{out_dir}/backup")))
+    cur = stored(current_readings(read_published(spark, f"{out_dir}/backup")), "current_readings")
     tables = coded_tables(cur)
     for name in ["temperature", "weather", "time", "lookup"]:
         publish(tables[name], f"{out_dir}/{name}")

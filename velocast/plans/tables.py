@@ -10,6 +10,7 @@ from velocast.operators import cleaning as C
 from velocast.operators.sampling import half_sample
 from velocast.operators.versions import current_readings
 from velocast.plans.sql_parts import with_current
+from velocast.session import stored
 from velocast.sources.tables import HOURS_COLUMNS, RECORD_COLUMNS, demand_hours
 
 log = logging.getLogger(__name__)
@@ -101,4 +102,4 @@ SELECT DISTINCT {', '.join(RECORD_COLUMNS)} FROM cur WHERE {_COMPLETE}
 def exact_half_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """A seeded sample of exactly floor(n / 2) current reading ids, with ts and demand."""
     cur = current_readings(demand_hours(spark, tables_dir)).select("id", "ts", "demand")
-    return half_sample(cur, "id", seed)
+    return half_sample(stored(cur, "current_readings"), "id", seed)
