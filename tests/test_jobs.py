@@ -8,7 +8,8 @@ import pytest
 from tests.sql_check import assert_same_rows
 from velocast.functions.categories import WEATHER_LABELS, known_label
 from velocast.operators.models import kmeans_elbow, value_clusters
-from velocast.plans import feed, models, reports, storage
+from velocast.operators.normalize import join_on_key
+from velocast.plans import feed, jobs, models, reports, storage
 from velocast.plans.analysis import year_clean
 from velocast.sources.sinks import read_published
 
@@ -74,3 +75,29 @@ def test_next_year_is_scored_with_the_saved_model(spark, sf0001, tmp_path):
     assert (rows.predicted.isna().to_numpy() == unknown.to_numpy()).all()
     known = rows.dropna()
     assert ((known.actual - known.predicted) ** 2).mean() < ((known.actual - train.demand.mean()) ** 2).mean()
+
+
+def test_keyed_tables_join_without_a_shuffle(spark, sf0001, tmp_path):
+    tables = jobs.build_keyed(reports.current(spark, sf0001), str(tmp_path))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = join_on_key([tables["time"].where("year = 2017"), tables["weather"], tables["holiday"], tables["fact"]])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+        assert joined.count() == tables["time"].where("year(ts) = 2017").count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert read_published(spark, f"{tmp_path}/fact").count() == tables["fact"].count()
+    assert read_published(spark, f"{tmp_path}/backup_1").count() == tables["fact"].count() // 2
+
+
+def test_keyed_reports_match_those_of_the_readings(spark, sf0001, tmp_path):
+    stored = jobs.keyed_reports_job(spark, sf0001, out_dir=str(tmp_path))
+    assert {r.report for r in stored.collect()} == {"coldest_moments", "workingday_conditions", "top_week_demand", "demand_by_humidity"}
+    for row in stored.collect():
+        assert_same_rows(read_published(spark, row.location), getattr(reports, f"{row.report.upper()}_SQL"), sf0001)
+
+
+def test_coded_reports_are_all_stored(spark, sf0001, tmp_path):
+    stored = jobs.coded_reports_job(spark, sf0001, out_dir=str(tmp_path)).collect()
+    assert [r.report for r in stored] == jobs.CODED_REPORTS and all(r.rows > 0 for r in stored)

@@ -29,7 +29,7 @@ from velocast.operators.timeseries import chronological_split, forecast_error, r
 from velocast.operators.versions import current_readings
 from velocast.plans.sql_parts import HUMIDITY_CATEGORY, MONTH_NUMBER, TEMP_CATEGORY, WEEK_NUMBER, with_current
 from velocast.session import cut_lineage, fresh_dir, job_dir, stored
-from velocast.sources.sinks import publish, read_published
+from velocast.sources.sinks import publish, publish_bucketed, read_published
 from velocast.sources.tables import HOURS_SCHEMA, demand_hours
 
 log = logging.getLogger(__name__)
@@ -42,18 +42,17 @@ BACKUP_COLUMNS = [
 
 
 def build_keyed(current: DataFrame, out_dir: str, seed: int = 0) -> dict[str, DataFrame]:
-    """Write the two sampled backups and the four keyed tables; return the written tables."""
-    spark = current.sparkSession
-    cur = stored(current, "current_readings")
+    """Write the two sampled backups and the four keyed tables; return the written tables.
+
+    The readings are dealt into buckets of their id once. All tables keep these buckets, so they rejoin without a shuffle.
+    """
+    cur = publish_bucketed(current, f"{out_dir}/current", "id")
     for i, backup in enumerate(sampled_backups(cur, "id", BACKUP_COLUMNS, seed)):
         publish(backup, f"{out_dir}/backup_{i + 1}")
     tables = keyed_tables(cur)
-    for name, df in tables.items():
-        if name == "time":
-            publish(df.withColumn("year", F.year("ts")), f"{out_dir}/{name}", partition_by=["year"])
-        else:
-            publish(df, f"{out_dir}/{name}")
-    return {name: read_published(spark, f"{out_dir}/{name}") for name in tables}
+    years = {"time": ["year"]}
+    tables["time"] = tables["time"].withColumn("year", F.year("ts"))
+    return {name: publish_bucketed(df, f"{out_dir}/{name}", "id", years.get(name, ()), dealt=True) for name, df in tables.items()}
 
 
 def keyed_tables_build(spark, tables_dir, out_dir=None):

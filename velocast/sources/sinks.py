@@ -75,6 +75,23 @@ def publish(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
     return path
 
 
+def publish_bucketed(df: DataFrame, base: str, key: str, partition_by: Sequence[str] = (), dealt: bool = False) -> DataFrame:
+    """Publish ``df`` in buckets of ``key`` and return it: tables published so join on the key without a shuffle.
+
+    There are as many buckets as the session has shuffle partitions. ``dealt`` says that ``df`` is read from a table
+    with these buckets, so its rows needn't be moved again. The buckets are known to this session's catalog; the files are
+    also a plain published table for ``read_published``.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"published_{uuid.uuid4().hex}"
+    w = (df if dealt else df.repartition(buckets, key)).write.bucketBy(buckets, key).sortBy(key)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.option("path", f"{base.rstrip('/')}/{VERSION_PREFIX}{_stamp()}").format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 def current_version(spark: SparkSession, base: str) -> str | None:
     """Folder of the newest committed version at ``base``, or None."""
     fs, p, jvm = _fs(spark, base)
