@@ -72,9 +72,9 @@ def anchored_pieces(data: np.ndarray, bounds: np.ndarray, length: int, near: int
 
 
 def deal(texts: DataFrame, length: int, near: int) -> DataFrame:
-    """Pieces of ``texts``: ``key, digest, one, two, first, last, copies``.
+    """Pieces of ``texts``: ``key, digest, one, two, at, copies, first, last``.
 
-    ``first`` and ``last`` are starts of strings in the document, ``key`` is the same for pieces with an equal string, and
+    ``first`` and ``last`` are starts of strings in the document, ``at`` is where the text begins there, ``key`` is the same for pieces with an equal string, and
     ``digest`` for equal pieces.
     """
     def cut(batches):
@@ -88,12 +88,12 @@ def deal(texts: DataFrame, length: int, near: int) -> DataFrame:
                 keys = [xxhash.xxh3_64_intdigest(view[a:a + length - near + 1]) for a in anchor.tolist()]
                 digests = [xxhash.xxh3_64_intdigest(view[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]
                 moved = batch.column("at").to_numpy()[row] - bounds[row]
-                same = [batch.column(c).take(pa.array(row)) for c in ("one", "two", "copies")]
+                same = [batch.column(c).take(pa.array(row)) for c in ("one", "two", "at", "copies")]
                 hashes = [pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in (keys, digests)]
                 yield pa.record_batch([*hashes, *same, pa.array(first + moved), pa.array(last + moved)],
-                                      names=["key", "digest", "one", "two", "copies", "first", "last"])
+                                      names=["key", "digest", "one", "two", "at", "copies", "first", "last"])
 
-    return map_batches(texts, cut, "key long, digest long, one long, two long, copies long, first long, last long")
+    return map_batches(texts, cut, "key long, digest long, one long, two long, at long, copies long, first long, last long")
 
 
 def suffix_array(data: np.ndarray, ends: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
@@ -223,18 +223,17 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         shared = stored(dealt.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key"), "shared_keys")
         dealt = stored(dealt.join(shared, "key"), "shared_pieces")
         kinds = stored(dealt.groupBy("key", "digest").agg(
-            F.sum("copies").alias("copies"), F.min(F.struct("one", "two", "first", "last")).alias("piece")), "piece_kinds")
+            F.sum("copies").alias("copies"), F.min(F.struct("one", "two", "at", "first", "last")).alias("piece")), "piece_kinds")
         found.append(dealt.join(kinds.where("copies > 1").select("key", "digest"), ["key", "digest"])
                      .select("one", "two", F.col("first").alias("start"), (F.col("last") + length).alias("stop")))
-        groups = stored(kinds.groupBy("key").agg((F.count("*") > GROUP_PIECES).alias("large")), "piece_groups")
-        asked = stored(kinds.join(groups, "key").select("piece.*", "key", "copies", "large")
-                       .groupBy("one", "two").agg(F.collect_list(F.struct("first", "last", "key", "copies", "large")).alias("asked")),
+        groups = stored(kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"), "piece_groups")
+        asked = stored(kinds.join(groups, "key").select("piece.*", "key", "copies", (F.col("kinds") > GROUP_PIECES).alias("large"))
+                       .groupBy("one", "two", "at").agg(F.collect_list(F.struct("first", "last", "key", "copies", "large")).alias("asked")),
                        "asked_pieces")
         part = F.col("piece")
-        inside = (part["first"] >= F.col("at")) & (part["last"] + length <= F.col("at") + F.octet_length("text"))
         pieces = stored(
-            texts.drop("copies").join(asked, ["one", "two"]).select("one", "two", "at", "text", F.explode("asked").alias("piece"))
-            .where(inside).select("one", "two", "piece.key", "piece.copies", "piece.large", part["first"].alias("at"), F.substring(
+            texts.drop("copies").join(asked, ["one", "two", "at"]).select("one", "two", "at", "text", F.explode("asked").alias("piece"))
+            .select("one", "two", "piece.key", "piece.copies", "piece.large", part["first"].alias("at"), F.substring(
                 "text", (part["first"] - F.col("at") + 1).cast("int"),
                 (part["last"] - part["first"] + length).cast("int")).alias("text")), "cut_pieces")
         found.append(repeats_in_groups(pieces.where("not large"), length))
