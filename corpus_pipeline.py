@@ -7,6 +7,9 @@ From the first stage on, every document has an id of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,25 @@ MIN_LANGUAGE_SCORE = 0.2
 # With fewer n-grams, a name or a number alone can hide a known language, so the document stays.
 JUDGED_GRAMS = 200
 
+# The columns that stages read or write.
+OWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def passing_others(stage: Stage) -> Stage:
+    """Carry all other columns of the documents past ``stage`` in one struct, so that their names never meet those it makes."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in OWN_COLUMNS]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        own = [c for c in docs.columns if c in OWN_COLUMNS]
+        kept = stage(spark, docs.select(*own, F.struct(*others).alias("others")), sf_dir)
+        return kept.select(*(F.col("others")[c].alias(c) if c in others else c for c in docs.columns))
+
+    return run_stage
+
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """Keep one of the rows that repeat both id and text.
@@ -32,6 +54,7 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", own).select(*docs.columns)
 
 
+@passing_others
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that no learned language explains.
 
@@ -45,6 +68,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return with_own_ids(known.select(*docs.columns))
 
 
+@passing_others
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model scores below its threshold."""
     model = quality.fit(quality.labelled(docs, table(spark, sf_dir, "labels")))
@@ -52,6 +76,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(good.select("doc_id"), "doc_id", "left_semi")
 
 
+@passing_others
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated line runs, and the documents of which nothing is left."""
     cleaned = line_dedup.remove_repeated_runs(docs)
@@ -59,6 +84,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@passing_others
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     first = simhash.near_duplicate_groups(docs).where("doc_id = component_id")
