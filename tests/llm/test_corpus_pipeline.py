@@ -47,3 +47,18 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, sf0001):
     kept = set(packed.doc_id)
     assert 0 < len(kept) < docs.count() and kept <= {r.doc_id for r in docs.select("doc_id").collect()}
     assert (packed.groupby("sequence_id").length.sum() <= 2048).all()
+
+
+def test_other_columns_and_empty_tables_pass_all_stages(spark, tmp_path):
+    docs = corpus(spark, ["the garden and the house " * 20])
+    names = ["score", "lang_pred", "made", "before", "removed_lines", "others", "component_id"]
+    docs = docs.select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    for rows in (docs, docs.limit(0)):
+        left = rows
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, left, str(tmp_path))
+            assert left.columns == docs.columns
+        found = left.collect()
+        assert bool(found) == (rows is docs) and all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
+        assert (corpus_pipeline.pack_sequences(spark, left, str(tmp_path)).count() > 0) == bool(found)
