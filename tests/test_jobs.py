@@ -5,13 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from tests.edge_rows import edge_hours
 from tests.sql_check import assert_same_rows
 from velocast.functions.categories import WEATHER_LABELS, known_label
 from velocast.operators.models import kmeans_elbow, value_clusters
-from velocast.operators.normalize import join_on_key
+from velocast.operators.normalize import coded_tables, join_on_key
+from velocast.operators.reports import yearly_monthly_summary
 from velocast.plans import feed, jobs, models, reports, storage
 from velocast.plans.analysis import year_clean
-from velocast.sources.sinks import read_published
+from velocast.plans.monthly import refresh_monthly_summary, stored_monthly_summary
+from velocast.sources.sinks import committed_versions, read_published
 
 
 @pytest.mark.parametrize("data", ["sf0001", "odd_dir"])
@@ -20,6 +25,9 @@ def test_feed_refresh_reports_changes_and_can_be_repeated(spark, request, tmp_pa
     assert_same_rows(feed.feed_refresh_job(spark, folder, out), feed.FEED_REFRESH_SQL, folder)
     tables = [read_published(spark, f"{out}/{name}") for name in ("hours", "summary")]
     assert_same_rows(tables[0], feed.HOURS_UPSERT_SQL, folder)
+    whole = yearly_monthly_summary(coded_tables(tables[0]))
+    kept = stored_monthly_summary(spark, f"{out}/summary").select(*whole.columns)
+    assert kept.orderBy("year", "month").toPandas().equals(whole.toPandas())
     again = feed.feed_refresh_job(spark, folder, out)
     assert again.where("readings_before <> readings_after").count() == 0
     for name, before in zip(("hours", "summary"), tables):
@@ -27,6 +35,23 @@ def test_feed_refresh_reports_changes_and_can_be_repeated(spark, request, tmp_pa
         assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
 
 
+def test_refresh_writes_only_the_months_that_changed(spark, tmp_path):
+    base, hours = str(tmp_path / "summary"), edge_hours(spark)
+    refresh_monthly_summary(hours, base)
+    refresh_monthly_summary(hours, base)
+    assert len(committed_versions(spark, base)) == 1
+    # Reading 1 moves from December 2016, which it leaves empty, to January 2018.
+    moved = hours.withColumn("ts", F.when(F.col("id") == 1, F.lit("2018-01-05 00:00:00").cast("timestamp_ntz")).otherwise(F.col("ts")))
+    refresh_monthly_summary(moved, base)
+    written = {(r.year, r.month) for r in read_published(spark, base).collect()}
+    assert written == {(2016, "December"), (2018, "January")}
+    whole = yearly_monthly_summary(coded_tables(moved))
+    kept = stored_monthly_summary(spark, base).select(*whole.columns)
+    assert kept.orderBy("year", "month").toPandas().equals(whole.toPandas())
+    refresh_monthly_summary(moved.limit(0), base)
+    assert stored_monthly_summary(spark, base).isEmpty()
+
+
 def test_known_labels_ignore_case_and_outer_space(spark):
     values = ["Mist", " mIST \n", "　heavy RAIN/ice pellets/snow + fog", "Mi st", "Mıst", "", None, "hail"]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v string")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.operators.joins import join_small
-from velocast.operators.normalize import coded_tables
-from velocast.operators.reports import yearly_monthly_summary
 from velocast.operators.upsert import feed_versions, merge_versions
 from velocast.operators.versions import current_readings
+from velocast.plans.monthly import refresh_monthly_summary
 from velocast.plans.sql_parts import with_current
 from velocast.session import fresh_dir
 from velocast.sources import feed as FD
@@ -146,7 +145,8 @@ def changes_by_month(before: DataFrame, after: DataFrame, fed: DataFrame) -> Dat
 def feed_refresh_job(spark, tables_dir, out_dir=None):
     """Merge the feed into the stored hourly table, refresh the stored monthly summary and report changes by month.
 
-    Below ``out_dir``: ``hours`` (whose versions before the merge stay), ``summary`` and ``feed`` (classified
+    Below ``out_dir``: ``hours`` (whose versions before the merge stay), ``summary`` (to be read with
+    ``stored_monthly_summary``; months that the merge leaves alone keep their files) and ``feed`` (classified
     lines, rejected ones with their reason). Each run starts from the stored hourly table if there is one, so
     running again with the same feed changes nothing, also after a stop.
     """
@@ -159,7 +159,7 @@ def feed_refresh_job(spark, tables_dir, out_dir=None):
     fed = feed_versions(valid, stations(spark, tables_dir))
     publish(merge_versions(before, fed), hours)
     after = read_published(spark, hours)
-    publish(yearly_monthly_summary(coded_tables(after)), f"{out}/summary")
+    refresh_monthly_summary(after, f"{out}/summary")
     return changes_by_month(before, after, fed)
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velocast.operators.versions import latest_per_key
+
 VERSION_PREFIX = "_v="
 
 
@@ -92,20 +94,30 @@ def publish_bucketed(df: DataFrame, base: str, key: str, partition_by: Sequence[
     return spark.table(name)
 
 
-def current_version(spark: SparkSession, base: str) -> str | None:
-    """Folder of the newest committed version at ``base``, or None."""
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """Folders of all committed versions at ``base``, oldest first."""
     fs, p, jvm = _fs(spark, base)
     if not fs.exists(p):
-        return None
+        return []
     names = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(VERSION_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 names.append(name)
-    if not names:
-        return None
-    return f"{base.rstrip('/')}/{max(names)}"
+    return [f"{base.rstrip('/')}/{name}" for name in sorted(names)]
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """Folder of the newest committed version at ``base``, or None."""
+    return next(reversed(committed_versions(spark, base)), None)
+
+
+def read_newest(spark: SparkSession, base: str, keys: Sequence[str]) -> DataFrame:
+    """A table whose versions hold changed rows only: of each key, the row from the newest version that has it."""
+    version = VERSION_PREFIX.rstrip("=")
+    rows = spark.read.option("basePath", base).parquet(*committed_versions(spark, base))
+    return latest_per_key(rows, keys, [F.col(version).desc()]).drop(version)
 
 
 def read_published(spark: SparkSession, base: str, schema: T.StructType | None = None) -> DataFrame:
