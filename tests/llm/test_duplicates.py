@@ -23,6 +23,24 @@ def test_components_follow_long_chains(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_joins_on_a_hot_key_are_split(spark):
+    limits = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+              "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in limits}
+    rows = spark.range(0, 40000, 1, 8).selectExpr(
+        "id as doc_id", "0 as line", "if(id % 2 = 0, 0, id) as one", "if(id % 2 = 0, 0, id) as two")
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        named = line_dedup.named(rows, ["one", "two"])
+        assert len(named.collect()) == 20000
+        assert "skew=true" in named._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_fingerprints_within_two_bits_are_linked(spark):
     draw = np.random.default_rng(1)
     bits = draw.integers(0, 2**64, 60, dtype=np.uint64)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.llm.storage import stored
+from velocast.llm.storage import joined_to_summary, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now
         both = links.union(links.select("to", "node"))
         least = both.groupBy("node").agg(F.min("to").alias("least")).select("node", F.least("node", "least").alias("least"))
-        large = both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        large = joined_to_summary(both, least, ["node"]).where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
         large = stored(large.where("node <> to").distinct(), "large_star")
-        least = large.groupBy("node").agg(F.min("to").alias("least"))
+        least = stored(large.groupBy("node").agg(F.min("to").alias("least")), "least_links")
         small = large.join(least, "node").where("to <> least").select(F.col("to").alias("node"), F.col("least").alias("to"))
         links = stored(small.union(least).distinct(), "small_star")
     return links.select("node", F.col("to").alias("component"))
@@ -46,7 +46,7 @@ def comparison_blocks(rows: DataFrame, keys: list[str], row_id: str, block_rows:
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / block_rows).cast("int")
-    dealt = (rows.join(sizes, keys)
+    dealt = (joined_to_summary(rows, sizes, keys)
              .withColumn("_own", F.pmod(F.xxhash64(row_id), blocks).cast("int"))
              .withColumn("_with", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("_left", F.least("_own", "_with")).withColumn("_right", F.greatest("_own", "_with"))

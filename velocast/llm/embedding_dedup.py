@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.components import comparison_blocks, connected_components, least_reachable, whole_groups
-from velocast.llm.storage import stored, table
+from velocast.llm.storage import joined_to_summary, stored, table
 from velocast.llm.tasks import map_batches
 
 MIN_COSINE = 0.93
@@ -136,7 +136,7 @@ def link(classes: DataFrame) -> DataFrame:
     bucket = F.explode(F.array_distinct("buckets")).alias("bucket")
     keys = ["label", "size", "bucket"]
     places = classes.select("label", "size", bucket, "node")
-    shared = places.join(places.groupBy(*keys).count().where("count > 1").drop("count"), keys)
+    shared = joined_to_summary(places, places.groupBy(*keys).count().where("count > 1").drop("count"), keys)
     candidates = shared.join(classes.select("node", "copies", "embedding", "buckets"), "node")
     return map_batches(
         comparison_blocks(candidates, keys, "node", BLOCK_ROWS), compare, "node long, n_links long, least long")

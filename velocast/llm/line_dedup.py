@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velocast.llm.storage import stored, table
+from velocast.llm.storage import joined_to_summary, stored, table
 
 MIN_WORDS = 50
 
@@ -48,7 +48,7 @@ def line_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
 def named(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``name``, the earliest ``doc_id, line`` among the rows with equal keys; rows alone with their keys drop out."""
     earliest = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "line")).alias("name"), F.count("*").alias("n"))
-    return rows.join(earliest.where("n > 1").drop("n"), keys).drop(*keys)
+    return joined_to_summary(rows, earliest.where("n > 1").drop("n"), keys).drop(*keys)
 
 
 def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -66,8 +66,8 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         tail = level.select("doc_id", (F.col("line")).alias("tail_line"), F.col("name").alias("tail"))
         asked = (runs.where(F.col("lines").between(length, 2 * length - 1)).join(head, ["doc_id", "line"])
                  .withColumn("tail_line", F.col("line") + F.col("lines") - length).join(tail, ["doc_id", "tail_line"]))
-        copies = named(asked.select("doc_id", "line", "lines", "head", "tail", F.col("lines").alias("size")),
-                       ["size", "head", "tail"])
+        asked = stored(asked.select("doc_id", "line", "lines", "head", "tail", F.col("lines").alias("size")), "run_names")
+        copies = named(asked, ["size", "head", "tail"])
         copies = copies.where(F.struct("doc_id", "line") > F.col("name")).select(
             "doc_id", F.col("line").alias("first"), (F.col("line") + F.col("lines") - 1).alias("last"))
         found = copies if found is None else found.union(copies)

@@ -19,5 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def joined_to_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with an aggregate of their own ``keys``.
+
+    The aggregate is stored first. Spark deals a hot key of a join out to several tasks only if
+    both sides come straight from files or a shuffle, which an aggregate in the same plan prevents.
+    """
+    return rows.join(stored(summary, "key_summary"), keys)
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

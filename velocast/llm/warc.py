@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.storage import stored, table
+from velocast.llm.storage import joined_to_summary, stored, table
 from velocast.llm.tasks import map_batches
 from velocast.session import fresh_dir
 
@@ -31,6 +31,12 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
            "payload_bytes long, payload binary")
 
 
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path within it; Hadoop's names for S3 are understood too."""
+    scheme, mark, rest = path.partition("://")
+    return fs.FileSystem.from_uri("s3://" + rest if mark and scheme in ("s3a", "s3n") else path)
+
+
 def record_name(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
@@ -102,12 +108,12 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     rows = rows.withColumn("same", F.sha2("payload", 256))
     firsts = rows.groupBy("same").agg(F.min("page_id").alias("first"))
     repeated = (F.col("page_id") != F.col("first")) & (F.length("payload") >= min_revisit_bytes)
-    chosen = rows.join(firsts, "same").select("page_id", "url", "payload", F.when(repeated, F.col("first")).alias("refers_to"))
+    chosen = joined_to_summary(rows, firsts, ["same"]).select("page_id", "url", "payload", F.when(repeated, F.col("first")).alias("refers_to"))
 
     def write(batches):
         import zstandard
 
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = opened(folder)
         store.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
         pack = zstandard.ZstdCompressor(level=3, write_content_size=True)
@@ -150,14 +156,14 @@ def _batch(records: list[dict]) -> pa.RecordBatch:
 
 
 def read_bundles(bundles: DataFrame) -> DataFrame:
-    """All records of the files in column ``bundle``, frame by frame as their seek tables tell."""
+    """All records of the files in column ``bundle``, frame by frame as their seek tables tell; a task for each file."""
 
     def read(batches):
         import zstandard
 
         for batch in batches:
             for path in batch.column("bundle").to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = opened(path)
                 with store.open_input_file(name) as file:
                     for offset, size in read_seek_table(file):
                         file.seek(offset)
@@ -168,7 +174,8 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
                             found.append(one)
                         yield _batch(found)
 
-    return map_batches(bundles.select("bundle").distinct(), read, RECORDS)
+    files = bundles.select("bundle").distinct()
+    return map_batches(files.repartitionByRange(max(1, files.count()), "bundle"), read, RECORDS)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -179,13 +186,14 @@ def read_records(index: DataFrame) -> DataFrame:
 
         for batch in batches:
             for row in batch.to_pylist():
-                store, name = fs.FileSystem.from_uri(row["bundle"])
+                store, name = opened(row["bundle"])
                 with store.open_input_file(name) as file:
                     file.seek(row["frame_offset"])
                     data = zstandard.ZstdDecompressor().decompress(file.read(row["frame_bytes"]))
                 yield _batch([parse(data, row["record_offset"])[0]])
 
-    return map_batches(index, read, RECORDS)
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_batches(index.repartition(tasks, "bundle", "frame_offset"), read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
