@@ -104,3 +104,13 @@ def parse_timestamp(text, strict: bool = False) -> Column:
     """Text to a wall-clock timestamp; bad text gives null unless ``strict``."""
     c = _col(text)
     return c.cast("timestamp_ntz") if strict else c.try_cast("timestamp_ntz")
+
+
+def hour_count(ts) -> Column:
+    """Whole hours of wall-clock time from 1970 to ``ts``; every day has 24, whatever the session's time zone."""
+    return F.date_diff(F.to_date(_col(ts)), F.lit("1970-01-01")) * 24 + F.hour(_col(ts))
+
+
+def hour_start(count) -> Column:
+    """The wall-clock time at which the hour with this ``hour_count`` begins."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=_col(count))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.calendar import filter_year
+from velocast.functions.categories import KNOWN_LABELS, known_label
 from velocast.operators import features as Fe
 from velocast.operators import significance as S
-from velocast.operators.cleaning import clean_complete_rows, complete_records
+from velocast.operators.cleaning import clean_complete_rows, complete_records, drop_missing
+from velocast.operators.least_squares import linear_effects
 from velocast.operators.sampling import train_test_split
 from velocast.operators.versions import current_readings
 from velocast.plans.sql_parts import YEAR_2017, with_current
@@ -121,3 +123,13 @@ SELECT id, cl.season,
          AS season_vector
 FROM cl JOIN codes USING (season)
 """
+
+
+def demand_drivers(spark, tables_dir):
+    """How much each weather and calendar column changes demand while the others are held fixed, over all years.
+
+    Labels that differ from a known one only in case or outer white space count as that label; readings with
+    other labels are left out.
+    """
+    mended = cleaned(spark, tables_dir).withColumns({c: known_label(c, labels) for c, labels in KNOWN_LABELS.items()})
+    return linear_effects(drop_missing(mended, list(KNOWN_LABELS)), "demand", ["temp", "humidity", "windspeed"], list(KNOWN_LABELS))
