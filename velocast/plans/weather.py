@@ -30,12 +30,13 @@ def zone_values(readings: DataFrame) -> DataFrame:
     null. Only the means, one row for each zone and hour, are put in order.
     """
     hourly = readings.where("hour is not null").groupBy("zone_id", "hour").agg(*(F.avg(measured(m)).alias(m) for m in FAULTS))
-    own = Window.partitionBy("zone_id").orderBy("hour")
-    before, after = own.rowsBetween(Window.unboundedPreceding, -1), own.rowsBetween(1, Window.unboundedFollowing)
+    # Both frames grow row by row; one that reaches to the end would be summed up anew for each row.
+    before, after = (Window.partitionBy("zone_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                     for order in (F.col("hour").asc(), F.col("hour").desc()))
 
     def between(name: str) -> Column:
         point = F.when(F.col(name).isNotNull(), F.struct("hour", name))
-        early, late = F.last(point, ignorenulls=True).over(before), F.first(point, ignorenulls=True).over(after)
+        early, late = F.last(point, ignorenulls=True).over(before), F.last(point, ignorenulls=True).over(after)
         share = (F.col("hour") - early["hour"]) / (late["hour"] - early["hour"])
         return F.coalesce(F.col(name), early[name] + (late[name] - early[name]) * share)
 
