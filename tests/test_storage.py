@@ -35,6 +35,11 @@ def test_csv_load_keeps_every_value(spark, tmp_path, header):
     assert rows[1].ts.microsecond == 250 and rows[1].season is None and rows[1].workingday == "back\\slash"
 
 
+def test_loaded_readings_are_stored_small(spark, tmp_path):
+    rows = storage.load_readings(spark, write_csv(tmp_path / "files", RECORDS, False), False, str(tmp_path / "table"))
+    assert all(".zstd." in file for file in rows.inputFiles())
+
+
 @pytest.mark.parametrize("bad", [["x", *RECORDS[1][1:]], RECORDS[1][:10], [*RECORDS[1], "more"], RECORDS[0]],
                          ids=["type", "missing field", "extra field", "repeated id"])
 def test_bad_csv_files_store_nothing(spark, tmp_path, bad):

@@ -33,7 +33,7 @@ def load_readings(spark: SparkSession, files: str, header: bool, out_dir: str |
     if repeated is not None:
         raise ValueError(f"id {repeated['id']} occurs {repeated['count']} times")
     base = out_dir or fresh_dir(spark, "loaded_readings")
-    publish(rows, base)
+    publish(rows, base, compression="zstd")
     return read_published(spark, base, RECORD_SCHEMA)
 
 
